@@ -50,5 +50,6 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     The same job over the same inputs reuses its folder, so a rerun resumes
     from its checkpoints instead of recounting; other inputs get other folders.
     """
-    digest = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:12]
+    from tagpulse import __version__
+    digest = hashlib.sha1("\0".join((__version__, *inputs)).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/tagpulse/{job}/{digest}"
