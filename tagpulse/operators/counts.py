@@ -13,6 +13,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.operators.ranking import global_row_number
+from tagpulse.session import materialize
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """Write a small per-tag table once for operators that read it several times.
+
+    Spark does not always reuse a subplan that several branches of one query
+    share, and each miss would decode the raw posts again; one write of the
+    vocabulary-sized table costs far less than another pass over the input.
+    """
+    return materialize(df, "tags")
 
 
 
@@ -74,13 +85,16 @@ def count_histogram(counts: DataFrame) -> DataFrame:
 
 
 def _value_at(hist: DataFrame, positions: dict[str, F.Column]) -> DataFrame:
-    """One row holding, for each named 1-based ascending position, the count there."""
-    n = hist.agg(F.max("upto").alias("n"))
-    targets = n.select("n", *[p.alias(name) for name, p in positions.items()])
-    joined = hist.crossJoin(targets)
+    """One row holding, for each named 1-based ascending position, the count there.
+
+    ``n`` (the number of tags) comes from the same ordered pass over the
+    histogram, so the input is read once.
+    """
+    with_n = hist.withColumn("n", F.sum("tags").over(Window.partitionBy()))
+    targets = with_n.select("count", "upto", "n", *[p.alias(name) for name, p in positions.items()])
     aggs = [F.min(F.when(F.col("upto") >= F.col(name), F.col("count"))).alias(name)
             for name in positions]
-    return joined.agg(F.max("n").alias("n"), *aggs)
+    return targets.agg(F.max("n").alias("n"), *aggs)
 
 
 def count_quartiles(counts: DataFrame) -> DataFrame:
@@ -129,6 +143,7 @@ def analytics_summary(counts: DataFrame) -> DataFrame:
     Each part is a one-row aggregate, so the cross joins multiply nothing.
     No row when there are no tags.
     """
+    counts = shared(counts)
     top5 = ranked_list(counts, True, 5, "top5")
     bottom5 = ranked_list(counts, False, 5, "bottom5")
     out = (count_totals(counts).crossJoin(count_stddev(counts)).crossJoin(count_median(counts))
@@ -177,6 +192,7 @@ def tier(count, largest, mid: float = 0.33, hot: float = 0.66):
 
 def tag_tiers(counts: DataFrame, mid: float = 0.33, hot: float = 0.66) -> DataFrame:
     """(word, count, tier) for every tag, relative to the largest count."""
+    counts = shared(counts)
     largest = counts.agg(F.max("count").alias("_max"))
     return (counts.crossJoin(F.broadcast(largest))
             .select("word", "count", tier(F.col("count"), F.col("_max"), mid, hot).alias("tier")))
@@ -204,6 +220,7 @@ def tag_profile(mention_rows: DataFrame) -> DataFrame:
     per_tag = by_hour.groupBy("word").agg(
         F.sum("n").alias("count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
         F.max_by("hour", peak_key).alias("peak_hour"))
+    per_tag = shared(per_tag)
     totals = per_tag.agg(F.sum("count").alias("_all"), F.max("count").alias("_max"))
     ranked = rank_tags(per_tag)
     return (ranked.crossJoin(F.broadcast(totals)).select(

@@ -3,8 +3,9 @@
 Alternating large-star and small-star rounds (Kiveris et al., "Connected
 Components in MapReduce and Beyond", SoCC 2014) relabel every node with the
 smallest node of its component in O(log n) rounds.  Each round is a group-by
-and a join over the edge list; lineage is cut with ``checkpoint()`` in the
-session's checkpoint folder so a lost executor recomputes one round at most.
+and a join over the edge list; each round's edges are written to the
+session's checkpoint folder, which cuts the lineage, so a lost executor
+recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.session import checkpoint_root
+from tagpulse.session import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -36,10 +37,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     ``edges`` has columns u, v (undirected).  Stops when a pair of rounds
     changes nothing.
     """
-    checkpoint_root(edges.sparkSession)
-    current = edges.where(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint()
+    current = materialize(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct(), "edges")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = materialize(_small_star(_large_star(current)), "edges")
         same = (nxt.exceptAll(current).limit(1).count() == 0
                 and current.exceptAll(nxt).limit(1).count() == 0)
         current = nxt

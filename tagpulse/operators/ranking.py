@@ -7,9 +7,9 @@ sort order, and shifted by the sizes of the partitions before them.  The only
 data gathered in one place is one size per partition.
 
 Range bounds come from sampling, and two evaluations of the same input can
-sample differently, so the partitioned rows are written once with
-``checkpoint()`` (to the session's checkpoint folder) and both the numbering
-and the partition sizes read that one copy.
+sample differently, so the partitioned rows are written once (to the
+session's checkpoint folder) and both the numbering and the partition sizes
+read that one copy.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.session import checkpoint_root
+from tagpulse.session import materialize
 
 
 def _partitions(df: DataFrame, n: int | None) -> int:
@@ -38,12 +38,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     """
     n = _partitions(df, num_partitions)
     cols = df.columns
-    checkpoint_root(df.sparkSession)
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id())
-              .checkpoint())
+    ranged = materialize(df.repartitionByRange(n, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_seq", F.monotonically_increasing_id()), "ranked")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

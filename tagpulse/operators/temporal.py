@@ -89,13 +89,15 @@ def velocity_previous(windows: DataFrame) -> DataFrame:
 
 
 def velocity_anchored(windows: DataFrame) -> DataFrame:
-    """Every window of a tag against that tag's second-newest window (0 if none)."""
-    newest_first = Window.partitionBy("word").orderBy(F.col("window_start").desc())
-    second = (windows.withColumn("_r", F.row_number().over(newest_first))
-              .where(F.col("_r") == 2).select("word", F.col("window_count").alias("_second")))
-    return (windows.join(second, "word", "left")
-            .select("word", "window_start", F.col("window_count").alias("current"),
-                    F.coalesce(F.col("_second"), F.lit(0)).cast("long").alias("previous"))
+    """Every window of a tag against that tag's second-newest window (0 if none).
+
+    One pass: the second-newest count is ``nth_value`` over the tag's whole
+    window partition, so no self-join re-reads the windows.
+    """
+    whole = (Window.partitionBy("word").orderBy(F.col("window_start").desc())
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    second = F.coalesce(F.nth_value("window_count", 2).over(whole), F.lit(0)).cast("long")
+    return (windows.select("word", "window_start", F.col("window_count").alias("current"), second.alias("previous"))
             .withColumn("pct_change", pct_change(F.col("current"), F.col("previous"))))
 
 
@@ -159,7 +161,8 @@ def watchlist_series(mention_rows: DataFrame, watch: DataFrame, step: str = "5 s
     each tick a watched tag reads its count of mentions before the tick when it
     is among the k largest then (ties by word), else 0.
 
-    After one pass for the newest time, a single aggregation puts each mention
+    After one pass for the newest time (a single value brought to the driver),
+    a single aggregation puts each mention
     in slot 0 (before the first tick) or in the tick after which it counts; a
     slot then expands to at most ``points`` ticks, and the per-tick top k is
     found in two salted rounds so no tick is ranked whole in one task.
@@ -168,9 +171,10 @@ def watchlist_series(mention_rows: DataFrame, watch: DataFrame, step: str = "5 s
     last = points - 1
     timed = mention_rows.where(F.col("event_time").isNotNull())
     us = F.unix_micros("event_time")
-    newest = timed.agg(F.max(us).alias("t"))
-    first_tick = newest.select(
-        ((F.floor(F.col("t") / step_us) + 1) * step_us - step_us * last).cast("long").alias("s")).scalar()
+    newest = timed.agg(F.max(us).alias("t")).first()["t"]
+    if newest is None:
+        return mention_rows.sparkSession.createDataFrame([], "tick timestamp, word string, count bigint")
+    first_tick = F.lit((newest // step_us + 1) * step_us - step_us * last)
     slot = F.when(us < first_tick, F.lit(0)).otherwise(F.floor((us - first_tick) / step_us) + 1).cast("int")
     per_slot = timed.groupBy("word", slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
     cum = (per_slot.select("word", "n", F.explode(F.sequence(F.col("slot"), F.lit(last))).alias("i"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators import counts as C, extract, pairs, temporal
-from tagpulse.session import work_dir
+from tagpulse.session import materialize, work_dir
 from tagpulse.sources import csv as csv_source
 from tagpulse.sources.results import VersionedTable
 from tagpulse.sources.stores import read_table, table_path, watch_list
@@ -80,7 +80,7 @@ def backfill_tables(spark: SparkSession, posts: DataFrame, root: str, version: i
     mentions are computed once into a checkpoint and shared by all tables.
     """
     timed_posts = posts.select("text", "event_time")
-    mention_rows = extract.mentions(timed_posts).checkpoint()
+    mention_rows = materialize(extract.mentions(timed_posts), "mentions")
     tables = {name: VersionedTable(f"{root}/{name}") for name in (
         "trends", "analytics_summary", "trending_windows", "velocity_alerts",
         "hourly_stats", "peak_hours", "cooccurrence", "cooccurrence_summary")}

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tagpulse",
@@ -29,18 +30,22 @@ def build_session(master: str | None = None, app_name: str = "tagpulse",
     return builder.getOrCreate()
 
 
+_FALLBACK_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names durable shared storage.  Only when it is
     unset (a bare local session, as in tests) does the library pick a private
-    temporary folder and record it in the session so later calls agree.
+    temporary folder, once per Spark context, so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tagpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        root = _FALLBACK_ROOTS.setdefault(id(sc), tempfile.mkdtemp(prefix="tagpulse-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -53,3 +58,16 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     from tagpulse import __version__
     digest = hashlib.sha1("\0".join((__version__, *inputs)).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/tagpulse/{job}/{digest}"
+
+
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, survives lost executors, and
+    computes the input exactly once (``checkpoint()`` of an uncached input
+    computes it twice).  Later readers get column pruning on the copy.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tagpulse/_materialized/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

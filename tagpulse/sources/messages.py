@@ -25,8 +25,9 @@ _JSON_OPTIONS = {
 }
 
 # The parser stops after the first complete value, so also require the whole
-# body to be one object: first and last non-blank characters are braces.
-_ONE_OBJECT = r"^\s*\{[\s\S]*\}\s*\z"
+# body to be one object: its first and last non-blank characters are braces.
+_OPENS = r"^\s*\{"
+_CLOSES = r"\}\s*\z"
 
 
 def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
@@ -45,14 +46,19 @@ def read_messages(spark: SparkSession, path: str, min_partitions: int | None = N
 
 def _body(value: Column) -> Column:
     text = F.try_validate_utf8(value.cast("string"))
-    return F.when(text.rlike(_ONE_OBJECT), F.from_json(text, schemas.BODY, _JSON_OPTIONS))
+    return F.when(text.rlike(_OPENS) & text.rlike(_CLOSES), F.from_json(text, schemas.BODY, _JSON_OPTIONS))
 
 
-def with_body(raw: DataFrame) -> DataFrame:
-    """Attach the parsed body as struct column ``_body``; null when unusable."""
-    body = _body(F.col("value"))
-    return raw.withColumn(
-        "_body", F.when(body.isNotNull() & body["_corrupt_record"].isNull(), body))
+def with_body(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "value")) -> DataFrame:
+    """``keep`` columns plus ``_body``, the parsed body struct, null when unusable.
+
+    The parse sits inside a one-element generator: a filter on its result
+    cannot be pushed below it, so the JSON is parsed once per message rather
+    than once per later reference.
+    """
+    parsed = raw.select(*keep, F.explode(F.array(_body(F.col("value")))).alias("_parsed"))
+    usable = F.col("_parsed").isNotNull() & F.col("_parsed._corrupt_record").isNull()
+    return parsed.select(*keep, F.when(usable, F.col("_parsed")).alias("_body"))
 
 
 def decode_posts(raw: DataFrame) -> DataFrame:
@@ -62,7 +68,7 @@ def decode_posts(raw: DataFrame) -> DataFrame:
     read as UTC, null when missing or malformed).  Replays stay separate posts.
     Works unchanged on a streaming DataFrame.
     """
-    parsed = with_body(raw)
+    parsed = with_body(raw, ("partition", "offset"))
     return (parsed
             .where(F.col("_body").isNotNull())
             .select("partition", "offset",
