@@ -40,8 +40,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = materialize(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct(), "edges")
     for _ in range(max_rounds):
         nxt = materialize(_small_star(_large_star(current)), "edges")
-        same = (nxt.exceptAll(current).limit(1).count() == 0
-                and current.exceptAll(nxt).limit(1).count() == 0)
+        same = nxt.exceptAll(current).unionAll(current.exceptAll(nxt)).limit(1).count() == 0
         current = nxt
         if same:
             break
