@@ -126,20 +126,24 @@ def ingest_rate(messages: DataFrame, interval: str = "5 seconds", last: int = 13
                 time_col: str = "timestamp") -> DataFrame:
     """Messages per second for the ``last`` intervals ending with the newest one.
 
-    The newest time is found first (a one-column pass), only messages inside
-    the reported span are grouped, and the span is filled with zero intervals.
+    The newest time is found first (a one-column pass returning one value),
+    then only messages inside the reported span are grouped, and the span is
+    filled with zero intervals.
     """
     step_us = _seconds(interval) * 1_000_000
+    spark = messages.sparkSession
+    schema = "window_start timestamp, records bigint, per_second double"
     us = F.unix_micros(time_col)
-    newest = messages.agg(F.max(us).alias("t"))
-    span_start = newest.select(
-        (F.floor(F.col("t") / step_us) * step_us - step_us * (last - 1)).cast("long").alias("s")).scalar()
-    counted = (messages.where(us >= span_start)
-               .groupBy(F.floor((us - span_start) / step_us).cast("int").alias("i"))
+    newest = messages.agg(F.max(us).alias("t")).first()["t"]
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    span_start = (newest // step_us) * step_us - step_us * (last - 1)
+    counted = (messages.where(us >= F.lit(span_start))
+               .groupBy(F.floor((us - F.lit(span_start)) / step_us).cast("int").alias("i"))
                .agg(F.count(F.lit(1)).alias("records")))
-    grid = newest.where(F.col("t").isNotNull()).select(F.explode(F.sequence(F.lit(0), F.lit(last - 1))).alias("i"))
+    grid = spark.range(last).select(F.col("id").cast("int").alias("i"))
     return (grid.join(counted, "i", "left")
-            .select(F.timestamp_micros(span_start + F.col("i") * step_us).alias("window_start"),
+            .select(F.timestamp_micros(F.lit(span_start) + F.col("i") * step_us).alias("window_start"),
                     F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"))
             .withColumn("per_second", F.col("records") / (step_us / 1_000_000.0)))
 

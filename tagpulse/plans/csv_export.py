@@ -40,12 +40,12 @@ def publish_csv_posts(spark: SparkSession, data_dir: str, topic: str | None = No
     Without broker options the messages go to a folder under the session's
     checkpoint folder, in the topic's (key, value) layout.
     """
-    target = work_dir(spark, "published_posts", table_path(data_dir, "post_csv")) + "/messages"
-    csv_source.publish_posts(csv_rows(spark, data_dir), target, topic, kafka_options)
-    if kafka_options:
+    target = work_dir(spark, "published_posts", table_path(data_dir, "post_csv"))
+    written = csv_source.publish_posts(csv_rows(spark, data_dir), target, topic, kafka_options)
+    if written is None:
         return csv_source.encode_posts(csv_rows(spark, data_dir)).select(
             F.lit(None).cast("binary").alias("key"), "value")
-    return spark.read.parquet(target)
+    return spark.read.parquet(written)
 
 
 def register_hashtags_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,16 +49,19 @@ def encode_posts(rows: DataFrame) -> DataFrame:
 
 
 def publish_posts(rows: DataFrame, target: str, topic: str | None = None,
-                  kafka_options: dict | None = None) -> None:
+                  kafka_options: dict | None = None) -> str | None:
     """Write every row as an unkeyed message.
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) and a topic,
-    the messages go to the broker; otherwise ``target`` is a folder receiving
-    the messages in the topic's row layout (key, value).
+    the messages go to the broker.  Otherwise each call writes a new folder
+    ``run=<id>`` under ``target`` holding the messages in the topic's row
+    layout (key, value), and returns its path; nothing existing is replaced.
     """
     messages = encode_posts(rows).select(F.lit(None).cast("binary").alias("key"), "value")
     if kafka_options:
         (messages.write.format("kafka").options(**kafka_options)
          .option("topic", topic).save())
-    else:
-        messages.write.mode("overwrite").parquet(target)
+        return None
+    path = f"{target.rstrip('/')}/run={uuid.uuid4().hex}"
+    messages.write.mode("errorifexists").parquet(path)
+    return path

@@ -107,3 +107,17 @@ def test_csv_reader_fixed_schema(spark, tmp_path):
     assert rows[1].author == " bo " and rows[1].text == 'say "x" #b\nnext line' and rows[1].event_time is None
     assert rows[2].author is None and rows[2].text is None
     assert rows[3].event_time.microsecond == 250000
+
+
+def test_publish_then_parse_gives_the_rows(spark, tmp_path):
+    # Made-up rows, one repeated; the multiset must come back.
+    rows = [("ann", "#a é", "2025-06-02 10:00:00"), ("ann", "#a é", "2025-06-02 10:00:00"), (None, "x", None)]
+    df = spark.createDataFrame(rows, "user string, text string, timestamp string")
+    first = csv_source.publish_posts(df, str(tmp_path))
+    second = csv_source.publish_posts(df, str(tmp_path))
+    assert first != second
+    from pyspark.sql import functions as F
+    back = spark.read.parquet(first).select(
+        "key", F.from_json(F.col("value").cast("string"), "user string, text string, timestamp string").alias("j"))
+    assert all(r.key is None for r in back.collect())
+    assert sorted(map(tuple, back.select("j.*").collect()), key=str) == sorted(rows, key=str)
