@@ -101,6 +101,19 @@ def velocity_anchored(windows: DataFrame) -> DataFrame:
             .withColumn("pct_change", pct_change(F.col("current"), F.col("previous"))))
 
 
+def velocity(windows: DataFrame, baseline: str = "previous") -> DataFrame:
+    """Percent change per tag window against a baseline window of the same tag.
+
+    ``"previous"``: the tag's latest earlier window with a row (gaps skipped).
+    ``"anchored"``: the tag's second-newest window, the same for all its windows.
+    """
+    if baseline == "previous":
+        return velocity_previous(windows)
+    if baseline == "anchored":
+        return velocity_anchored(windows)
+    raise ValueError(f"unknown baseline {baseline!r}")
+
+
 def fastest_rising(velocity: DataFrame, k: int = 10) -> DataFrame:
     """The k tags with the largest change in their newest window, numbered 1..k."""
     newest = velocity.groupBy("word").agg(

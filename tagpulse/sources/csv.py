@@ -34,8 +34,18 @@ def typed_posts(rows: DataFrame) -> DataFrame:
                        parse_post_time(F.col("timestamp")).alias("event_time"))
 
 
-def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed posts from a CSV export file or folder."""
+def read_posts_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Typed posts from a CSV export file or folder.
+
+    By default the schema is fixed and times are parsed by the post-time rule.
+    ``infer=True`` lets Spark infer column types from the data instead (an
+    extra pass over the input; a malformed time then makes the whole column
+    text), for ad-hoc exploration only.
+    """
+    if infer:
+        return (spark.read.option("header", "true").option("inferSchema", "true")
+                .option("multiLine", "true").option("escape", '"').csv(path)
+                .withColumnRenamed("user", "author").withColumnRenamed("timestamp", "event_time"))
     return typed_posts(read_csv_rows(spark, path))
 
 

@@ -76,3 +76,11 @@ def test_ingest_rate_fills_thirteen_intervals(spark):
     assert rows[-1].window_start == base + dt.timedelta(seconds=55) and rows[-1].records == 1
     assert rows[0].window_start == base - dt.timedelta(seconds=5) and rows[0].records == 1
     assert rows[1].records == 3 and rows[1].per_second == 0.6
+
+
+def test_velocity_dispatch(spark):
+    w = T.window_counts(extract.mentions(edge_posts(spark)))
+    assert T.velocity(w, "anchored").count() == T.velocity_anchored(w).count()
+    import pytest
+    with pytest.raises(ValueError):
+        T.velocity(w, "weekly")
