@@ -60,14 +60,29 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/tagpulse/{job}/{digest}"
 
 
+_MADE_HERE: list[str] = []
+
+
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
     This cuts the lineage like ``checkpoint()``, survives lost executors, and
     computes the input exactly once (``checkpoint()`` of an uncached input
-    computes it twice).  Later readers get column pruning on the copy.
+    computes it twice).  Later readers get column pruning on the copy.  The
+    copy's path is remembered so `release_materialized` can remove it.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tagpulse/_materialized/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _MADE_HERE.append(path)
     return spark.read.parquet(path)
+
+
+def release_materialized(spark: SparkSession) -> None:
+    """Delete the copies `materialize` wrote in this process; call once no
+    DataFrame built on them will be read again (e.g. at the end of a batch)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while _MADE_HERE:
+        path = jvm.org.apache.hadoop.fs.Path(_MADE_HERE.pop())
+        path.getFileSystem(conf).delete(path, True)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagpulse.functions.time import utc_hour
 from tagpulse.operators import counts as C, extract, pairs, temporal
 from tagpulse.sources.messages import decode_posts
+from tagpulse.session import release_materialized
 from tagpulse.sources.results import BatchTable, Snapshot
 
 # Micro-batches between compactions of a result table into a new base.
@@ -50,7 +51,8 @@ def _start(df: DataFrame, name: str, sinks: Sinks, handler, mode: str, trigger:
 
 
 def _each_batch(work):
-    """Wrap a handler: the batch is computed once, and an empty batch writes nothing."""
+    """Wrap a handler: the batch is computed once, an empty batch writes
+    nothing, and intermediate copies made for the batch are removed after it."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -58,6 +60,7 @@ def _each_batch(work):
                 work(batch, batch_id)
         finally:
             batch.unpersist()
+            release_materialized(batch.sparkSession)
     return handle
 
 
