@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,15 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/tagpulse/{job}/{digest}"
 
 
-_MADE_HERE: list[str] = []
+# Copies made by `materialize`, per thread: concurrent streaming queries run
+# their batch handlers on separate threads and must not remove each other's.
+_MADE_HERE = threading.local()
+
+
+def _made() -> list[str]:
+    if not hasattr(_MADE_HERE, "paths"):
+        _MADE_HERE.paths = []
+    return _MADE_HERE.paths
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
@@ -74,15 +83,16 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tagpulse/_materialized/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    _MADE_HERE.append(path)
+    _made().append(path)
     return spark.read.parquet(path)
 
 
 def release_materialized(spark: SparkSession) -> None:
-    """Delete the copies `materialize` wrote in this process; call once no
+    """Delete the copies `materialize` wrote in this thread; call once no
     DataFrame built on them will be read again (e.g. at the end of a batch)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    while _MADE_HERE:
-        path = jvm.org.apache.hadoop.fs.Path(_MADE_HERE.pop())
+    paths = _made()
+    while paths:
+        path = jvm.org.apache.hadoop.fs.Path(paths.pop())
         path.getFileSystem(conf).delete(path, True)
