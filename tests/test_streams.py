@@ -67,3 +67,19 @@ def test_watermark_drops_late_windows(spark):
     _drain(q)
     words = {r.word for r in jobs.windows_table(sinks, "late_windows").read(spark).collect()}
     assert "#cc" not in words and {"#aa", "#bb"} <= words
+
+
+def test_compaction_inside_streams_keeps_results(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    sinks = jobs.Sinks(tempfile.mkdtemp(prefix="stream-out-"))
+    for n, rows in enumerate(BATCHES):
+        _write_batch(spark, src, n, rows)
+    _drain(jobs.stream_trends(message_stream(spark, src + "/*", max_per_trigger=1), sinks, {"availableNow": True}))
+    _drain(jobs.stream_pairs(message_stream(spark, src + "/*", max_per_trigger=1), sinks, {"availableNow": True}))
+    from tagpulse.sources.results import committed
+    assert committed(spark, jobs.trends_table(sinks).root, "base")
+    trends = {r.word: r["count"] for r in jobs.read_trends(spark, sinks).collect()}
+    assert trends == {"#aa": 3, "#bb": 2, "#cc": 1}
+    pairs = {(r.tag_a, r.tag_b): r["count"] for r in jobs.pairs_table(sinks).read(spark).collect()}
+    assert pairs == {("#aa", "#bb"): 2}
