@@ -26,8 +26,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Ids of the ``{prefix}=<id>`` directories under root whose write completed."""
+def committed(spark: SparkSession, root: str, prefix: str, after: int | None = None) -> list[int]:
+    """Ids of the ``{prefix}=<id>`` directories under root whose write completed.
+
+    With ``after``, only ids above it are checked for completion, so a long
+    run does not re-check every batch already folded into a base.
+    """
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -35,8 +39,11 @@ def committed(spark: SparkSession, root: str, prefix: str) -> list[int]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix + "="):
+            n = int(name.split("=", 1)[1])
+            if after is not None and n <= after:
+                continue
             if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
+                ids.append(n)
     return sorted(ids)
 
 
@@ -107,8 +114,8 @@ class BatchTable:
         """The folded table after batch ``upto`` (default: every committed batch)."""
         bases = [b for b in committed(spark, self.root, "base") if upto is None or b <= upto]
         base = bases[-1] if bases else None
-        batches = [b for b in committed(spark, self.root, "batch")
-                   if (base is None or b > base) and (upto is None or b <= upto)]
+        batches = [b for b in committed(spark, self.root, "batch", after=base)
+                   if upto is None or b <= upto]
         paths = ([_dir(self.root, "base", base)] if base is not None else []) + \
                 [_dir(self.root, "batch", b) for b in batches]
         if not paths:
@@ -123,8 +130,7 @@ class BatchTable:
         """
         bases = [b for b in committed(spark, self.root, "base") if b < batch_id]
         base = bases[-1] if bases else None
-        batches = [b for b in committed(spark, self.root, "batch")
-                   if (base is None or b > base) and b <= batch_id]
+        batches = [b for b in committed(spark, self.root, "batch", after=base) if b <= batch_id]
         paths = ([_dir(self.root, "base", base)] if base is not None else []) + \
                 [_dir(self.root, "batch", b) for b in batches]
         if not paths:
