@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import decontamination, licenses, mixture, near_duplicates, quality_rules, secrets
+from tagpulse.llm import (decontamination, language, licenses, mixture, near_duplicates, quality_model, quality_rules,
+                          secrets, suffix_model, toxicity)
 from tagpulse.sources.stores import read_table
 
 
@@ -60,3 +61,26 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from the labelled ones."""
+    return (language.identify_languages(read_table(spark, data_dir, "documents"))
+            .withColumnRenamed("language", "lang_pred"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; predicted toxic from 0.5 on."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality; predicted good from 0.3 on."""
+    scored = quality_model.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of each document under a suffix tree, beside a unigram base score."""
+    return suffix_model.score_likelihood(read_table(spark, data_dir, "documents"))
