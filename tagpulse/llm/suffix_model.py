@@ -31,7 +31,7 @@ SMOOTHING = 4.0
 #: Nats by which a context must explain its next symbols better than the shorter one does.
 DIVERGENCE = 10.0
 #: Documents that are scored together.
-BLOCK = 4096
+BLOCK = 2048
 
 _WORD, _BYTES, _CONTEXT = 0, 1, 2
 
