@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A post time as written by the producer: date, space, time, optional fraction.
@@ -27,11 +27,11 @@ def utc_hour(ts: Column) -> Column:
     return F.pmod(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)), F.lit(24)).cast("int")
 
 
-def utc_text(ts: Column, spark: SparkSession | None = None) -> Column:
+def utc_text(ts: Column) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text in UTC, fraction cut."""
-    spark = spark or SparkSession.getActiveSession()
-    zone = spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
-    return F.date_format(F.to_utc_timestamp(ts, zone), "yyyy-MM-dd HH:mm:ss")
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    seconds = F.floor(F.unix_micros(ts) / F.lit(1_000_000))
+    return (epoch + F.make_dt_interval(secs=seconds)).cast("string")
 
 
 def parse_utc_text(text: Column) -> Column:

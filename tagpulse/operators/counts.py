@@ -185,8 +185,8 @@ def tier(count, largest, mid: float = 0.33, hot: float = 0.66):
     """
     c = count.cast("decimal(38,0)")
     m = largest.cast("decimal(38,0)")
-    return (F.when(c >= m * F.lit(hot).cast("decimal(4,2)"), F.lit("HOT"))
-            .when(c >= m * F.lit(mid).cast("decimal(4,2)"), F.lit("MID"))
+    return (F.when(c >= m * F.lit(hot).cast("decimal(10,8)"), F.lit("HOT"))
+            .when(c >= m * F.lit(mid).cast("decimal(10,8)"), F.lit("MID"))
             .otherwise(F.lit("LOW")))
 
 

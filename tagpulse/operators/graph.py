@@ -31,19 +31,27 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .select("u", F.col("m").alias("v")).distinct())
 
 
+def _fingerprint(edges: DataFrame) -> tuple[int, int]:
+    """Number of edges and a hash of all of them, whatever their order."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64("u", "v")), F.lit(0))).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(word, component) for every node on an edge; component = smallest reachable node.
 
-    ``edges`` has columns u, v (undirected).  Stops when a pair of rounds
-    changes nothing.
+    ``edges`` has columns u, v (undirected).  Ends when a round changes
+    nothing, and raises an error if that takes more than ``max_rounds``.
     """
     current = materialize(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct(), "edges")
+    before = _fingerprint(current)
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(current)), "edges")
-        same = nxt.exceptAll(current).unionAll(current.exceptAll(nxt)).limit(1).count() == 0
-        current = nxt
-        if same:
+        current = materialize(_small_star(_large_star(current)), "edges")
+        after = _fingerprint(current)
+        if after == before:
             break
+        before = after
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # Now every edge is (node, its component's minimum), the minimum included.
     labels = current.select(F.col("u").alias("word"), F.col("v").alias("component"))
     roots = current.select(F.col("v").alias("word"), F.col("v").alias("component"))

@@ -116,7 +116,7 @@ def backfill_tables(spark: SparkSession, posts: DataFrame, root: str, version: i
 
 def csv_backfill_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all result tables from the CSV export; return the trends table."""
-    root = work_dir(spark, "csv_backfill", table_path(data_dir, "post_csv"))
+    root = work_dir(spark, "csv_backfill", table_path(data_dir, "post_csv"), run="backfill")
     tables = backfill_tables(spark, read_posts_csv(spark, data_dir), root)
     return tables["trends"].read(spark)
 

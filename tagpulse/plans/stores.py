@@ -22,7 +22,7 @@ from tagpulse.sources.stores import read_table, table_path
 
 def _merged(spark, data_dir, store_name, job, batch_id, seed, build):
     table = VersionedTable(work_dir(spark, job, table_path(data_dir, store_name),
-                                    table_path(data_dir, "post_messages")))
+                                    table_path(data_dir, "post_messages"), run="merges"))
     base_version = table.latest_before(spark, batch_id)
     base = table.read(spark, base_version) if base_version is not None else seed()
     table.write(build(base), batch_id)

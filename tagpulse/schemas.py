@@ -13,12 +13,11 @@ MESSAGE = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
-# The JSON body of a message; `_corrupt_record` catches bodies that do not parse.
+# The JSON body of a message.
 BODY = T.StructType([
     T.StructField("user", T.StringType()),
     T.StructField("text", T.StringType()),
     T.StructField("timestamp", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 # The CSV export: three text fields exactly as written.
@@ -27,15 +26,3 @@ CSV_POST = T.StructType([
     T.StructField("text", T.StringType()),
     T.StructField("timestamp", T.StringType()),
 ])
-
-TAG = T.StructType([
-    T.StructField("word", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
-TRENDS = T.StructType([
-    T.StructField("word", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("last_seen", T.TimestampType()),
-])

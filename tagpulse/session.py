@@ -37,28 +37,31 @@ _FALLBACK_ROOTS: dict[int, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names durable shared storage.  Only when it is
-    unset (a bare local session, as in tests) does the library pick a private
-    temporary folder, once per Spark context, so later calls agree.
+    On a cluster this setting must name shared durable storage; without it
+    there, this raises an error.  Only a local session (as in tests) may leave
+    it unset: it gets a private temporary folder, one for each Spark context.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = _FALLBACK_ROOTS.setdefault(id(sc), tempfile.mkdtemp(prefix="tagpulse-"))
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        if id(sc) not in _FALLBACK_ROOTS:
+            _FALLBACK_ROOTS[id(sc)] = tempfile.mkdtemp(prefix="tagpulse-")
+        root = _FALLBACK_ROOTS[id(sc)]
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+def work_dir(spark: SparkSession, job: str, *inputs: str, run: str | None = None) -> str:
     """Folder for one job's tables and checkpoints, keyed by the job's inputs.
 
-    The same job over the same inputs reuses its folder, so a rerun resumes
-    from its checkpoints instead of recounting; other inputs get other folders.
+    With ``run``, a later call under the same name finds the same folder, so a
+    job can resume from its checkpoints; without it each call gets a new one.
     """
-    from tagpulse import __version__
-    digest = hashlib.sha1("\0".join((__version__, *inputs)).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/tagpulse/{job}/{digest}"
+    digest = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/tagpulse/{job}/{digest}/{run or uuid.uuid4().hex}"
 
 
 # Copies made by `materialize`, per thread: concurrent streaming queries run
@@ -82,8 +85,8 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tagpulse/_materialized/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
     _made().append(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagpulse import schemas
 from tagpulse.functions.time import parse_post_time
@@ -16,7 +17,6 @@ from tagpulse.functions.time import parse_post_time
 # Strict JSON: no single quotes, no NaN, no unquoted names or control chars.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
@@ -24,29 +24,25 @@ _JSON_OPTIONS = {
     "allowBackslashEscapingAnyCharacter": "false",
 }
 
-# The parser stops after the first complete value, so also require the whole
-# body to be one object: its first and last non-blank characters are braces.
-_OPENS = r"^\s*\{"
-_CLOSES = r"\}\s*\z"
+# Field of an object put after the body.  The parser stops after the first
+# complete value, so a body is one object exactly if this one comes second.
+_END = "_end"
+_BODIES = T.ArrayType(T.StructType([*schemas.BODY.fields, T.StructField(_END, T.StringType())]))
 
 
-def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_messages(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Read a folder or file of messages in the topic's row layout.
 
-    A scan normally gets one task per file split.  When a small input yields
-    fewer tasks than the cluster has cores, the rows are spread round-robin so
-    decoding and tag extraction use every core; large inputs are left alone.
+    ``partitions`` spreads the rows over that many tasks, at the cost of a
+    shuffle; it helps only where the files are few and cannot be split.
     """
     df = spark.read.schema(schemas.MESSAGE).parquet(path)
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def _body(value: Column) -> Column:
     text = F.try_validate_utf8(value.cast("string"))
-    return F.when(text.rlike(_OPENS) & text.rlike(_CLOSES), F.from_json(text, schemas.BODY, _JSON_OPTIONS))
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')), _BODIES, _JSON_OPTIONS)
 
 
 def with_body(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "value")) -> DataFrame:
@@ -57,8 +53,8 @@ def with_body(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "v
     than once per later reference.
     """
     parsed = raw.select(*keep, F.explode(F.array(_body(F.col("value")))).alias("_parsed"))
-    usable = F.col("_parsed").isNotNull() & F.col("_parsed._corrupt_record").isNull()
-    return parsed.select(*keep, F.when(usable, F.col("_parsed")).alias("_body"))
+    single = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))[_END] == "1")
+    return parsed.select(*keep, F.when(single, F.get("_parsed", F.lit(0))).alias("_body"))
 
 
 def decode_posts(raw: DataFrame) -> DataFrame:

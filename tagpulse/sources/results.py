@@ -1,22 +1,26 @@
 """Result tables on plain Parquet with idempotent, all-or-nothing writes.
 
-There is no MERGE on plain Parquet, so every write goes to a directory of its
-own, named by a version or micro-batch id, and is overwritten whole on retry.
-Spark's commit protocol writes ``_SUCCESS`` last, and readers only see
-directories that have it, so a failed write is never visible.
+There is no MERGE on plain Parquet, so each version or micro-batch has its own
+directory, and each attempt to write one gets a new directory.  Spark's commit
+protocol writes ``_SUCCESS`` last, and readers take the newest attempt that has
+it.  A failed write is therefore never visible, and a failed rewrite leaves the
+complete earlier result in place.
 
 * `VersionedTable`: each version replaces the whole table (batch merges).
 * `BatchTable`: each micro-batch writes only its own rows; readers fold the
   batches by key, either adding counts or letting the latest batch win.
   `compact` folds everything up to a batch into a base so reads stay short.
 * `Snapshot`: one small row per batch; readers take the newest.
+
+Superseded directories are removed one step late, so readers that began before
+a switch can finish, and only if this process wrote them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,29 +30,60 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed(spark: SparkSession, root: str, prefix: str, after: int | None = None) -> list[int]:
-    """Ids of the ``{prefix}=<id>`` directories under root whose write completed.
-
-    With ``after``, only ids above it are checked for completion, so a long
-    run does not re-check every batch already folded into a base.
-    """
+def _children(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, int, str]]:
+    """(id, attempt, path) of every ``{prefix}={id}.{attempt}`` directory under root."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
-    ids = []
+    found = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix + "="):
-            n = int(name.split("=", 1)[1])
-            if after is not None and n <= after:
-                continue
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(n)
-    return sorted(ids)
+            n, _, attempt = name[len(prefix) + 1:].partition(".")
+            found.append((int(n), int(attempt or 0), f"{root}/{name}"))
+    return sorted(found)
+
+
+def committed(spark: SparkSession, root: str, prefix: str, after: int | None = None) -> dict[int, str]:
+    """Path of the newest complete attempt for each id, by ascending id.
+
+    With ``after``, only ids above it are looked at.
+    """
+    fs, _ = _fs(spark, root)
+    done = {}
+    for n, _, path in _children(spark, root, prefix):
+        if (after is None or n > after) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            done[n] = path
+    return done
+
+
+# Directories that this process wrote, and may therefore remove.
+_WRITTEN: set[str] = set()
 
 
-def _dir(root: str, prefix: str, n: int) -> str:
-    return f"{root}/{prefix}={n}"
+def _write(df: DataFrame, root: str, prefix: str, n: int) -> None:
+    """Write the next attempt for an id; older attempts stay until `_tidy`."""
+    attempts = [a for i, a, _ in _children(df.sparkSession, root, prefix) if i == n]
+    path = f"{root}/{prefix}={n}.{max(attempts, default=0) + 1}"
+    df.write.parquet(path)
+    _WRITTEN.add(path)
+    for attempt in attempts[:-1]:
+        _remove(df.sparkSession, f"{root}/{prefix}={n}.{attempt}")
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a directory if this process wrote it."""
+    if path in _WRITTEN:
+        fs, p = _fs(spark, path)
+        fs.delete(p, True)
+        _WRITTEN.discard(path)
+
+
+def _tidy(spark: SparkSession, root: str, prefix: str, before: int) -> None:
+    """Remove this process's directories with ids below ``before``."""
+    for n, _, path in _children(spark, root, prefix):
+        if n < before:
+            _remove(spark, path)
 
 
 class VersionedTable:
@@ -58,24 +93,19 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def versions(self, spark: SparkSession) -> list[int]:
-        return committed(spark, self.root, "v")
+        return list(committed(spark, self.root, "v"))
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(_dir(self.root, "v", version))
+        _write(df, self.root, "v", version)
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
-        have = self.versions(spark)
+        have = committed(spark, self.root, "v")
         if version is None:
-            if not have:
-                return None
-            version = have[-1]
-        elif version not in have:
-            return None
-        return spark.read.parquet(_dir(self.root, "v", version))
+            version = max(have, default=None)
+        return spark.read.parquet(have[version]) if version in have else None
 
     def latest_before(self, spark: SparkSession, version: int) -> int | None:
-        older = [v for v in self.versions(spark) if v < version]
-        return older[-1] if older else None
+        return max((v for v in self.versions(spark) if v < version), default=None)
 
 
 class BatchTable:
@@ -97,8 +127,7 @@ class BatchTable:
         self.time_cols = list(time_cols)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            _dir(self.root, "batch", batch_id))
+        _write(df.withColumn("_batch", F.lit(batch_id).cast("long")), self.root, "batch", batch_id)
 
     def _fold(self, parts: DataFrame) -> DataFrame:
         if self.mode == "add":
@@ -110,33 +139,40 @@ class BatchTable:
         return (parts.groupBy(*self.keys).agg(newest.alias("_v"), F.max("_batch").alias("_batch"))
                 .select(*self.keys, "_v.*", "_batch"))
 
+    def _parts(self, spark: SparkSession, upto: int | None, base_below: int | None = None) -> DataFrame | None:
+        """Rows of the newest base and of the batches after it."""
+        bases = {n: p for n, p in committed(spark, self.root, "base").items()
+                 if (upto is None or n <= upto) and (base_below is None or n < base_below)}
+        base = max(bases, default=None)
+        batches = [p for n, p in committed(spark, self.root, "batch", after=base).items() if upto is None or n <= upto]
+        paths = ([bases[base]] if base is not None else []) + batches
+        return spark.read.parquet(*paths) if paths else None
+
     def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
         """The folded table after batch ``upto`` (default: every committed batch)."""
-        bases = [b for b in committed(spark, self.root, "base") if upto is None or b <= upto]
-        base = bases[-1] if bases else None
-        batches = [b for b in committed(spark, self.root, "batch", after=base)
-                   if upto is None or b <= upto]
-        paths = ([_dir(self.root, "base", base)] if base is not None else []) + \
-                [_dir(self.root, "batch", b) for b in batches]
-        if not paths:
-            return None
-        parts = spark.read.parquet(*paths)
-        return self._fold(parts).drop("_batch")
+        parts = self._parts(spark, upto)
+        return None if parts is None else self._fold(parts).drop("_batch")
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Write the fold of everything up to ``batch_id`` as a new base.
 
-        Reads only older bases, so a retry after a failure rebuilds the same base.
+        Reads only older bases, so a retry after a failure rebuilds the same
+        base.  What the base before it had already folded is then removed.
         """
-        bases = [b for b in committed(spark, self.root, "base") if b < batch_id]
-        base = bases[-1] if bases else None
-        batches = [b for b in committed(spark, self.root, "batch", after=base) if b <= batch_id]
-        paths = ([_dir(self.root, "base", base)] if base is not None else []) + \
-                [_dir(self.root, "batch", b) for b in batches]
-        if not paths:
+        parts = self._parts(spark, batch_id, base_below=batch_id)
+        if parts is None:
             return
-        folded = self._fold(spark.read.parquet(*paths))
-        folded.write.mode("overwrite").parquet(_dir(self.root, "base", batch_id))
+        _write(self._fold(parts), self.root, "base", batch_id)
+        last = max((n for n in committed(spark, self.root, "base") if n < batch_id), default=None)
+        if last is not None:
+            _tidy(spark, self.root, "batch", last + 1)
+            _tidy(spark, self.root, "base", last)
+
+    def expire(self, spark: SparkSession, stale: Column) -> None:
+        """Remove the rows for which ``stale`` holds from the stored table."""
+        newest = max([*committed(spark, self.root, "base"), *committed(spark, self.root, "batch")], default=None)
+        if newest is not None:
+            _write(self._fold(self._parts(spark, newest)).where(~F.coalesce(stale, F.lit(False))), self.root, "base", newest)
 
 
 class Snapshot:
@@ -146,17 +182,9 @@ class Snapshot:
         self.root = root.rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("updated_at", F.current_timestamp())
-         .coalesce(1).write.mode("overwrite").parquet(_dir(self.root, "batch", batch_id)))
+        _write(df.withColumn("updated_at", F.current_timestamp()).coalesce(1), self.root, "batch", batch_id)
+        _tidy(df.sparkSession, self.root, "batch", batch_id - 1)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         have = committed(spark, self.root, "batch")
-        if not have:
-            return None
-        return spark.read.parquet(_dir(self.root, "batch", have[-1]))
-
-
-def newest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Keep the row with the largest ``order_col`` per key."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
-    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+        return spark.read.parquet(have[max(have)]) if have else None
