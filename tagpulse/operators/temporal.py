@@ -20,16 +20,35 @@ def _seconds(duration: str) -> int:
 
 
 def window_counts(mention_rows: DataFrame, size: str = "60 seconds", slide: str = "30 seconds") -> DataFrame:
-    """(word, window_start, window_end, window_count) per tag per sliding window.
+    """(word, window_start, window_end, window_count) per tag per sliding window."""
+    return window_activity(mention_rows, size, slide).drop("last_seen")
+
+
+def window_activity(mention_rows: DataFrame, size: str = "60 seconds", slide: str = "30 seconds") -> DataFrame:
+    """Window counts plus ``last_seen``, the latest mention in the window.
 
     Each timed mention falls in size/slide windows.  Partial aggregation runs
     before the shuffle, so a bursting tag costs one row per window per task.
     """
     timed = mention_rows.where(F.col("event_time").isNotNull())
     return (timed.groupBy(F.window("event_time", size, slide).alias("w"), "word")
-            .agg(F.count(F.lit(1)).alias("window_count"))
+            .agg(F.count(F.lit(1)).alias("window_count"), F.max("event_time").alias("last_seen"))
             .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "window_count"))
+                    "window_count", "last_seen"))
+
+
+def tag_bursts(windows: DataFrame, multiple: float = 3, min_count: int = 5) -> DataFrame:
+    """(word, window_start, window_count, trailing_avg) of windows far above the tag's own average.
+
+    The average runs over the 2,880 windows that start from 24 hours to 30
+    seconds earlier; windows without mentions count as 0.  A tag's windows meet
+    in one task, and the time span bounds their number.
+    """
+    day = Window.partitionBy("word").orderBy(F.unix_seconds("window_start")).rangeBetween(-86_400, -30)
+    earlier = F.coalesce(F.sum("window_count").over(day), F.lit(0))
+    return (windows.withColumn("_sum", earlier)
+            .where((F.col("window_count") >= min_count) & (F.col("window_count") * 2880 > F.col("_sum") * multiple))
+            .select("word", "window_start", "window_count", (F.col("_sum") / 2880).alias("trailing_avg")))
 
 
 def hourly_counts(mention_rows: DataFrame) -> DataFrame:

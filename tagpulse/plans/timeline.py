@@ -53,6 +53,11 @@ def watchlist_series(spark: SparkSession, data_dir: str, list_name: str = "dashb
     return T.watchlist_series(mention_rows(spark, data_dir), watch(spark, data_dir, list_name))
 
 
+def tag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows in which a tag is mentioned far more than on average over the day before."""
+    return T.tag_bursts(T.window_counts(mention_rows(spark, data_dir)))
+
+
 # Reference SQL for the jobs above (DuckDB over the same tables).
 _WINDOWS = """
 , windows AS (
@@ -151,3 +156,12 @@ WATCHLIST_SERIES_SQL = POSTS_SQL + """
 SELECT make_timestamp(k.tick) AS tick, w.tag AS word, CAST(coalesce(t.n, 0) AS BIGINT) AS "count"
 FROM ticks k CROSS JOIN watched w LEFT JOIN top t ON t.tick = k.tick AND t.word = w.tag
 """
+TAG_BURSTS_SQL = POSTS_SQL + _WINDOWS + """
+, summed AS (
+  SELECT word, window_start, window_count,
+         coalesce(sum(window_count) OVER (PARTITION BY word ORDER BY window_start RANGE BETWEEN
+                  INTERVAL 86400 SECOND PRECEDING AND INTERVAL 30 SECOND PRECEDING), 0) AS s
+  FROM windows)
+SELECT word, window_start, window_count, s / 2880.0 AS trailing_avg
+FROM summed WHERE window_count >= 5 AND window_count * 2880 > 3 * s
+"""

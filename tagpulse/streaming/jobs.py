@@ -24,15 +24,12 @@ from tagpulse.sources.messages import decode_posts
 from tagpulse.session import release_materialized
 from tagpulse.sources.results import BatchTable, Snapshot
 
-# Micro-batches between compactions of a result table into a new base.
-COMPACT_EVERY = 50
-
-
 @dataclass
 class Sinks:
-    """Where one job keeps its tables and its checkpoint."""
+    """Where the jobs keep their tables and checkpoints, and after how many micro-batches they compact a table."""
 
     root: str
+    compact_every: int = 50
 
     def table(self, name: str, keys, mode: str, count_cols=("count",), time_cols=()) -> BatchTable:
         return BatchTable(f"{self.root}/{name}", keys, mode, count_cols, time_cols)
@@ -50,22 +47,22 @@ def _start(df: DataFrame, name: str, sinks: Sinks, handler, mode: str, trigger:
             .foreachBatch(handler).trigger(**trigger).start())
 
 
-def _each_batch(work):
-    """Wrap a handler: the batch is computed once, an empty batch writes
+def _each_batch(work, prepare=lambda batch: batch):
+    """Wrap a handler: the prepared batch is computed once, an empty batch writes
     nothing, and intermediate copies made for the batch are removed after it."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        rows = prepare(batch).persist()
         try:
-            if not batch.isEmpty():
-                work(batch, batch_id)
+            if not rows.isEmpty():
+                work(rows, batch_id)
         finally:
-            batch.unpersist()
+            rows.unpersist()
             release_materialized(batch.sparkSession)
     return handle
 
 
-def _compact(table: BatchTable, spark: SparkSession, batch_id: int) -> None:
-    if batch_id and batch_id % COMPACT_EVERY == 0:
+def _compact(table: BatchTable, sinks: Sinks, spark: SparkSession, batch_id: int) -> None:
+    if batch_id and batch_id % sinks.compact_every == 0:
         table.compact(spark, batch_id)
 
 
@@ -92,7 +89,7 @@ def stream_trends(messages: DataFrame, sinks: Sinks, trigger: dict | None = None
         table.write(batch, batch_id)
         current = table.read(spark, upto=batch_id)
         summary.write(C.analytics_summary(current.select("word", "count")), batch_id)
-        _compact(table, spark, batch_id)
+        _compact(table, sinks, spark, batch_id)
 
     return _start(running, "trends", sinks, handle, "update", trigger or {"processingTime": "5 seconds"})
 
@@ -113,7 +110,7 @@ def stream_velocity(messages: DataFrame, sinks: Sinks, trigger: dict | None = No
     mention_rows = extract.mentions(decode_posts(messages)).where(F.col("event_time").isNotNull())
     if watermark:
         mention_rows = mention_rows.withWatermark("event_time", watermark)
-    running = temporal.window_counts(mention_rows, size, slide)
+    running = temporal.window_activity(mention_rows, size, slide)
     table = windows_table(sinks, "trending_windows" if name == "velocity" else f"{name}_windows")
     alerts = sinks.snapshot("velocity_alerts" if name == "velocity" else f"{name}_alerts")
 
@@ -127,7 +124,7 @@ def stream_velocity(messages: DataFrame, sinks: Sinks, trigger: dict | None = No
             lambda x: F.struct(x["word"].alias("word"), x["current"].alias("current"),
                                x["previous"].alias("previous"), x["pct_change"].alias("pct_change"))).alias("data"))
         alerts.write(data, batch_id)
-        _compact(table, spark, batch_id)
+        _compact(table, sinks, spark, batch_id)
 
     return _start(running, name, sinks, handle, "update", trigger or {"processingTime": "30 seconds"})
 
@@ -149,7 +146,7 @@ def stream_peak_hours(messages: DataFrame, sinks: Sinks, trigger: dict | None =
         table.write(batch, batch_id)
         current = table.read(spark, upto=batch_id)
         peak.write(temporal.peak_hours(temporal.hour_profile(temporal.hour_totals(current))), batch_id)
-        _compact(table, spark, batch_id)
+        _compact(table, sinks, spark, batch_id)
 
     return _start(running, "peak_hours", sinks, handle, "update", trigger or {"processingTime": "60 seconds"})
 
@@ -168,18 +165,17 @@ def stream_pairs(messages: DataFrame, sinks: Sinks, trigger: dict | None = None,
     post_pairs = pairs.tag_pairs(decode_posts(messages), key=(), keep=("event_time",))
     table, top = pairs_table(sinks), sinks.snapshot("cooccurrence_summary")
 
-    @_each_batch
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write(pairs.pair_activity(batch), batch_id)
+    def handle(counted: DataFrame, batch_id: int) -> None:
+        table.write(counted, batch_id)
         current = table.read(spark, upto=batch_id)
         leaders = pairs.top_pairs(current.select("tag_a", "tag_b", "count"), k)
         top.write(leaders.agg(F.transform(F.array_sort(F.collect_list(F.struct(
             -F.col("count"), F.col("tag_a"), F.col("tag_b"), F.col("count").alias("c")))),
             lambda x: F.struct(x["tag_a"].alias("tag_a"), x["tag_b"].alias("tag_b"),
                                x["c"].alias("count"))).alias("pairs")), batch_id)
-        _compact(table, spark, batch_id)
+        _compact(table, sinks, spark, batch_id)
 
-    return _start(post_pairs, "pairs", sinks, handle, "append", trigger or {"processingTime": "15 seconds"})
+    return _start(post_pairs, "pairs", sinks, _each_batch(handle, prepare=pairs.pair_activity), "append", trigger or {"processingTime": "15 seconds"})
 
 
 def rates_table(sinks: Sinks) -> BatchTable:
@@ -196,7 +192,7 @@ def stream_ingest_rate(messages: DataFrame, sinks: Sinks, interval: str = "5 sec
     @_each_batch
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
-        _compact(table, spark, batch_id)
+        _compact(table, sinks, spark, batch_id)
 
     return _start(running, "ingest_rate", sinks, handle, "update", trigger or {"processingTime": "5 seconds"})
 
@@ -214,9 +210,10 @@ def run_all(spark: SparkSession, make_messages, sinks: Sinks, triggers: dict | N
             drain: bool = False) -> list[StreamingQuery]:
     """Start the four jobs, each on its own trigger and checkpoint, and wait.
 
-    Live, this returns when any query stops, after stopping the rest, and
-    raises that query's error.  With ``drain`` every query runs until the
-    input is used up, and the first error is raised.
+    Live, this returns when any of the four stops, after stopping the rest,
+    and raises that query's error; other streams of the session don't matter.
+    With ``drain`` every query runs until the input is used up, and the first
+    error is raised.
     """
     triggers = triggers or {}
     queries = [
@@ -230,7 +227,8 @@ def run_all(spark: SparkSession, make_messages, sinks: Sinks, triggers: dict | N
             for q in queries:
                 q.awaitTermination()
         else:
-            spark.streams.awaitAnyTermination()
+            while all(q.isActive for q in queries):
+                queries[0].awaitTermination(1)
     finally:
         for q in queries:
             if q.isActive:

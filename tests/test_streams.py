@@ -5,6 +5,11 @@ import json
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from tagpulse.plans import live, streams
+from tagpulse.sources.results import BatchTable
 from tagpulse.streaming import jobs
 from tagpulse.streaming.source import message_stream
 
@@ -69,10 +74,9 @@ def test_watermark_drops_late_windows(spark):
     assert "#cc" not in words and {"#aa", "#bb"} <= words
 
 
-def test_compaction_inside_streams_keeps_results(spark, monkeypatch):
-    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+def test_compaction_inside_streams_keeps_results(spark):
     src = tempfile.mkdtemp(prefix="stream-src-")
-    sinks = jobs.Sinks(tempfile.mkdtemp(prefix="stream-out-"))
+    sinks = jobs.Sinks(tempfile.mkdtemp(prefix="stream-out-"), compact_every=2)
     for n, rows in enumerate(BATCHES):
         _write_batch(spark, src, n, rows)
     _drain(jobs.stream_trends(message_stream(spark, src + "/*", max_per_trigger=1), sinks, {"availableNow": True}))
@@ -83,3 +87,72 @@ def test_compaction_inside_streams_keeps_results(spark, monkeypatch):
     assert trends == {"#aa": 3, "#bb": 2, "#cc": 1}
     pairs = {(r.tag_a, r.tag_b): r["count"] for r in jobs.pairs_table(sinks).read(spark).collect()}
     assert pairs == {("#aa", "#bb"): 2}
+
+
+def _table_folder(spark, rows_of_files):
+    """A folder of tables whose post_messages is itself a folder of several files."""
+    data_dir = tempfile.mkdtemp(prefix="tables-")
+    for n, rows in enumerate(rows_of_files):
+        _write_batch(spark, data_dir, n, rows)
+    parts = spark.read.parquet(data_dir + "/batch-*")
+    parts.repartition(len(rows_of_files)).write.mode("overwrite").parquet(data_dir + "/post_messages.parquet")
+    return data_dir, parts
+
+
+def test_stream_plans_read_folders_and_fresh_data(spark):
+    data_dir, parts = _table_folder(spark, BATCHES)
+    assert streams.read_post_stream(spark, data_dir).count() == 4
+    assert {r.word: r["count"] for r in streams.stream_trends(spark, data_dir).collect()} == {"#aa": 3, "#bb": 2, "#cc": 1}
+    parts.where("offset < 10").write.mode("overwrite").parquet(data_dir + "/post_messages.parquet")
+    assert {r.word: r["count"] for r in streams.stream_trends(spark, data_dir).collect()} == {"#aa": 1, "#bb": 1}
+
+
+def test_many_batches_with_compaction_equal_one(spark):
+    data_dir, _ = _table_folder(spark, BATCHES)
+    rows = {(r.table, r.word, r.detail): r["count"] for r in live.stream_compaction(spark, data_dir, 4, 2).collect()}
+    assert rows[("trends", "#aa", "")] == 3 and rows[("hourly_stats", "#bb", "0")] == 2
+    assert rows[("cooccurrence", "#aa", "#bb")] == 2
+    assert rows[("trending_windows", "#aa", "2024-01-01 00:10:00")] == 2
+
+
+def test_folded_batches_are_removed(spark):
+    table = BatchTable(tempfile.mkdtemp(prefix="bounded-"), ["word"], "add")
+    for n in range(13):
+        table.write(spark.createDataFrame([("#aa", 1)], "word string, count bigint"), n)
+        if n and n % 3 == 0:
+            table.compact(spark, n)
+        assert table.read(spark).first()["count"] == n + 1
+    assert len(os.listdir(table.root)) <= 8
+
+
+def test_expiry_keeps_fresh_and_untimed_rows(spark):
+    data_dir, _ = _table_folder(spark, [[("#aa", "2024-01-01 00:00:00"), ("#bb", "2024-02-01 00:00:00"), ("#cc", "soon")]])
+    kept = {(r.table, r.word) for r in live.expire_live_tables(spark, data_dir).collect()}
+    assert kept == {("trends", "#bb"), ("trends", "#cc"), ("trending_windows", "#bb"), ("hourly_stats", "#bb")}
+
+
+def test_live_reports_and_empty_ones(spark):
+    data_dir, _ = _table_folder(spark, BATCHES)
+    found = {r.report: json.loads(r.json) for r in live.live_reports(spark, data_dir).collect()}
+    assert [x["word"] for x in found["trends"]] == ["#aa", "#bb", "#cc"]
+    assert found["cooccurrence"] == {"pairs": [{"tag_a": "#aa", "tag_b": "#bb", "count": 2}]}
+    assert found["peak-hours"]["peak_hour"] == 0 and len(found["all-hashtags"]) == 3
+    data_dir, _ = _table_folder(spark, [[("no tags", "2024-01-01 00:00:00")]])
+    found = {r.report: json.loads(r.json) for r in live.live_reports(spark, data_dir).collect()}
+    assert found == {"trends": [], "analytics": {}, "velocity": {"data": []}, "peak-hours": {}, "cooccurrence": {"pairs": []},
+                     "all-hashtags": []}
+
+
+def test_live_run_ignores_other_streams_and_raises_own_errors(spark):
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    _write_batch(spark, src, 0, BATCHES[0])
+    _drain(jobs.raw_copy(message_stream(spark, src + "/*"), jobs.Sinks(tempfile.mkdtemp(prefix="other-")), {"availableNow": True}))
+    good, failed = [], F.raise_error(F.lit("made-up failure")).cast("binary")
+
+    def messages():
+        good.append(1)
+        df = message_stream(spark, src + "/*")
+        return df.withColumn("value", failed) if len(good) == 4 else df
+
+    with pytest.raises(Exception, match="made-up failure"):
+        jobs.run_all(spark, messages, jobs.Sinks(tempfile.mkdtemp(prefix="live-")))
