@@ -70,9 +70,10 @@ def _count(docs: DataFrame, count) -> DataFrame:
         counter = count()
         next(counter)
         for batch in batches:
-            for rows in counter.send(batch.column("text")):
-                yield _rows(*rows)
-            next(counter)
+            for start in range(0, batch.num_rows, 2 * BLOCK):
+                for rows in counter.send(batch.column("text").slice(start, 2 * BLOCK)):
+                    yield _rows(*rows)
+                next(counter)
         for rows in counter.send(None):
             yield _rows(*rows)
 
