@@ -91,10 +91,12 @@ def fit(x: np.ndarray, swapped: np.ndarray, y: np.ndarray, steps: int = 300) ->
     w = np.zeros(x.shape[1] + 1)
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for i in range(1, steps + 1):
-        error = 1 / (1 + np.exp(-(x @ w[:-1] + w[-1]))) - y
-        g = np.append(x.T @ error / len(y) + SHRINKAGE * w[:-1], error.mean())
+        # Products stay in the matrix's own precision, so it is never copied.
+        own = w[:-1].astype(x.dtype)
+        error = (1 / (1 + np.exp(-(x @ own + w[-1]))) - y).astype(x.dtype)
+        g = np.append(error @ x / len(y) + SHRINKAGE * own, error.mean())
         if len(changed):
-            g[:-1] += FAIRNESS * 2 * change.T @ (change @ w[:-1]) / len(changed)
+            g[:-1] += FAIRNESS * 2 * (change @ own) @ change / len(changed)
         mean += 0.1 * (g - mean)
         square += 0.01 * (g * g - square)
         w -= 0.1 * (mean / (1 - 0.9 ** i)) / (np.sqrt(square / (1 - 0.99 ** i)) + 1e-8)
