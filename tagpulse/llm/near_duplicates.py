@@ -140,9 +140,9 @@ def _link(group: pa.Table) -> pa.Table:
 
 def _candidate_groups(signed: DataFrame) -> DataFrame:
     """(bucket, left, right, class, doc_id, text_key, marks) of all representatives that share a band."""
-    members = (signed.where("class IS NOT NULL").dropDuplicates(["class"])
-               .select("class", "doc_id", "text_key", "marks", F.explode("bands").alias("bucket")))
-    members = materialize(members, "bands")
+    chosen = materialize(signed.where("class IS NOT NULL").dropDuplicates(["class"]).drop("n_shingles"), "representatives")
+    # Only class and bucket travel for each band; the rest joins those that share one.
+    members = chosen.select("class", F.explode("bands").alias("bucket"))
     shared = (members.groupBy("bucket")
               .agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"),
                    F.bit_xor(F.xxhash64("class")).alias("all"))
@@ -151,8 +151,8 @@ def _candidate_groups(signed: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     return (members.join(shared.select("bucket", blocks.alias("blocks")), "bucket")
             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("bucket", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
-                    "class", "doc_id", "text_key", "marks"))
+            .select("bucket", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "class")
+            .join(chosen.drop("bands"), "class"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
