@@ -4,16 +4,12 @@
   error 1.5% by default, so 5% is more than three standard errors.
 * quartiles of per-tag counts: Greenwald-Khanna summaries
   (``percentile_approx``), deterministic rank error at most n / accuracy.
-* heavy hitters: mergeable Misra-Gries summaries built per task with pandas
-  and merged by a Spark aggregation; each count is low by at most N / (m + 1)
-  for m counters, with no tag list ever collected in one place.
+* most mentioned tags: frequent-items sketches (``approx_top_k``), each count
+  off by at most 3.5 * N / tracked for N mentions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,30 +27,11 @@ def approx_count_quartiles(counts: DataFrame, accuracy: int = 10_000) -> DataFra
                         for i, name in enumerate(("p25", "p50", "p75"))])
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one task's words, batch by batch, in O(counters) memory."""
-    summary = pd.Series(dtype="int64")
-    for batch in batches:
-        seen = batch["word"].value_counts()
-        summary = summary.add(seen, fill_value=0)
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    if len(summary):
-        yield pd.DataFrame({"word": summary.index.astype(str), "count": summary.values.astype("int64")})
-
-
-def heavy_hitters(mention_rows: DataFrame, counters: int = 2000) -> DataFrame:
-    """(word, count) lower bounds: true count minus at most N / (counters + 1)."""
-    summaries = mention_rows.select("word").mapInPandas(
-        lambda it: _misra_gries(it, counters), "word string, count long")
-    return summaries.groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def approx_top_tags(mention_rows: DataFrame, k: int = 10, counters: int = 2000) -> DataFrame:
-    """Up to k (word, count) with each count within N / (counters + 1) of the truth.
+def approx_top_tags(mention_rows: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Up to k (word, count) with each count within 3.5 * N / tracked of the truth.
 
     Any tag whose true count beats the true k-th count by more than twice that
-    error is in the list.
+    error is in the list; tags too rare to tell from the error are left out.
     """
-    return heavy_hitters(mention_rows, counters).orderBy(F.col("count").desc(), "word").limit(k)
+    top = mention_rows.agg(F.call_function("approx_top_k", "word", F.lit(k), F.lit(tracked)).alias("top"))
+    return top.select(F.inline("top").alias("word", "count"))

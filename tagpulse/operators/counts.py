@@ -9,7 +9,7 @@ ordered pass over it is bounded no matter how large the vocabulary grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.operators.ranking import global_row_number
@@ -26,7 +26,6 @@ def shared(df: DataFrame) -> DataFrame:
     return materialize(df, "tags")
 
 
-
 def by_count_desc():
     """Count descending, then word ascending: a total order on tags."""
     return (F.col("count").desc(), F.col("word").asc())
@@ -62,19 +61,25 @@ def bottom_tags(counts: DataFrame, k: int = 5) -> DataFrame:
     return counts.orderBy(*by_count_asc()).limit(k)
 
 
+def _totals() -> list[Column]:
+    total, n = F.sum("count"), F.count(F.lit(1))
+    return [F.coalesce(total, F.lit(0)).cast("long").alias("total_mentions"), n.cast("long").alias("unique_hashtags"),
+            F.when(n > 0, F.round(total / n, 2)).otherwise(F.lit(0.0)).alias("avg_count")]
+
+
+def _deviation() -> Column:
+    spread = F.round(F.stddev_pop(F.col("count").cast("double")), 2)
+    return F.when(F.count(F.lit(1)) >= 2, spread).otherwise(F.lit(0.0)).alias("std_dev")
+
+
 def count_totals(counts: DataFrame) -> DataFrame:
     """One row: total_mentions, unique_hashtags, avg_count (2 decimals; 0s when empty)."""
-    agg = counts.agg(F.sum("count").alias("t"), F.count(F.lit(1)).alias("n"))
-    return agg.select(
-        F.coalesce(F.col("t"), F.lit(0)).cast("long").alias("total_mentions"),
-        F.col("n").cast("long").alias("unique_hashtags"),
-        F.when(F.col("n") > 0, F.round(F.col("t") / F.col("n"), 2)).otherwise(F.lit(0.0)).alias("avg_count"))
+    return counts.agg(*_totals())
 
 
 def count_stddev(counts: DataFrame) -> DataFrame:
     """One row: population deviation of the counts, 2 decimals; 0.0 below two tags."""
-    agg = counts.agg(F.stddev_pop(F.col("count").cast("double")).alias("s"), F.count(F.lit(1)).alias("n"))
-    return agg.select(F.when(F.col("n") >= 2, F.round("s", 2)).otherwise(F.lit(0.0)).alias("std_dev"))
+    return counts.agg(_deviation())
 
 
 def count_histogram(counts: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def count_histogram(counts: DataFrame) -> DataFrame:
     return hist.withColumn("upto", F.sum("tags").over(upto))
 
 
-def _value_at(hist: DataFrame, positions: dict[str, F.Column]) -> DataFrame:
+def _value_at(hist: DataFrame, positions: dict[str, Column]) -> DataFrame:
     """One row holding, for each named 1-based ascending position, the count there.
 
     ``n`` (the number of tags) comes from the same ordered pass over the
@@ -97,32 +102,48 @@ def _value_at(hist: DataFrame, positions: dict[str, F.Column]) -> DataFrame:
     return targets.agg(F.max("n").alias("n"), *aggs)
 
 
+def _quartile_positions() -> dict[str, Column]:
+    n = F.col("n")
+    return {"p25": F.greatest(F.lit(1), F.floor(n * 0.25)), "p75": F.greatest(F.lit(1), F.floor(n * 0.75))}
+
+
+def _middle_positions() -> dict[str, Column]:
+    n = F.col("n")
+    return {"lo": F.floor((n + 1) / 2), "hi": F.floor(n / 2) + 1}
+
+
+def _quartiles() -> list[Column]:
+    return [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("p25", "p75")]
+
+
+def _median() -> Column:
+    middle = F.when(F.col("n") % 2 == 1, F.col("lo").cast("double")).otherwise((F.col("lo") + F.col("hi")) / 2.0)
+    return F.coalesce(middle, F.lit(0.0)).alias("median")
+
+
 def count_quartiles(counts: DataFrame) -> DataFrame:
     """One row: p25, p75 = count at ascending position max(1, floor(n * q)); 0s when empty."""
-    n = F.col("n")
-    pos = {"p25": F.greatest(F.lit(1), F.floor(n * 0.25)), "p75": F.greatest(F.lit(1), F.floor(n * 0.75))}
-    v = _value_at(count_histogram(counts), pos)
-    return v.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in pos])
+    return _value_at(count_histogram(counts), _quartile_positions()).select(*_quartiles())
 
 
 def count_median(counts: DataFrame) -> DataFrame:
     """One row: exact median of the counts (mean of the middle two when even); 0.0 when empty."""
-    n = F.col("n")
-    pos = {"lo": F.floor((n + 1) / 2), "hi": F.floor(n / 2) + 1}
-    v = _value_at(count_histogram(counts), pos)
-    med = F.when(F.col("n") % 2 == 1, F.col("lo").cast("double")).otherwise((F.col("lo") + F.col("hi")) / 2.0)
-    return v.select(F.coalesce(med, F.lit(0.0)).alias("median"))
+    return _value_at(count_histogram(counts), _middle_positions()).select(_median())
 
 
 def _tag(word, count):
     return F.struct(word.alias("word"), count.cast("long").alias("count"))
 
 
+def _extremes() -> list[Column]:
+    tag = _tag(F.col("word"), F.col("count"))
+    return [F.min_by(tag, F.struct(-F.col("count"), F.col("word"))).alias("most_popular"),
+            F.min_by(tag, F.struct(F.col("count"), F.col("word"))).alias("least_popular")]
+
+
 def extreme_tags(counts: DataFrame) -> DataFrame:
     """One row: most_popular and least_popular {word, count}, ties to the smaller word."""
-    hi = F.min_by(_tag(F.col("word"), F.col("count")), F.struct(-F.col("count"), F.col("word")))
-    lo = F.min_by(_tag(F.col("word"), F.col("count")), F.struct(F.col("count"), F.col("word")))
-    agg = counts.agg(hi.alias("most_popular"), lo.alias("least_popular"), F.count(F.lit(1)).alias("n"))
+    agg = counts.agg(*_extremes(), F.count(F.lit(1)).alias("n"))
     return agg.where(F.col("n") > 0).select("most_popular", "least_popular")
 
 
@@ -140,15 +161,15 @@ def ranked_list(counts: DataFrame, descending: bool, k: int, name: str) -> DataF
 def analytics_summary(counts: DataFrame) -> DataFrame:
     """One row joining totals, deviation, median, quartiles, extremes, top5, bottom5.
 
-    Each part is a one-row aggregate, so the cross joins multiply nothing.
-    No row when there are no tags.
+    One aggregate gives totals, deviation and extremes, one histogram the
+    median and quartiles.  Each part has one row, so the cross joins multiply
+    nothing.  No row when there are no tags.
     """
     counts = shared(counts)
-    top5 = ranked_list(counts, True, 5, "top5")
-    bottom5 = ranked_list(counts, False, 5, "bottom5")
-    out = (count_totals(counts).crossJoin(count_stddev(counts)).crossJoin(count_median(counts))
-           .crossJoin(count_quartiles(counts)).crossJoin(extreme_tags(counts))
-           .crossJoin(top5).crossJoin(bottom5))
+    positions = _value_at(count_histogram(counts), _middle_positions() | _quartile_positions())
+    out = (counts.agg(*_totals(), _deviation(), *_extremes())
+           .crossJoin(positions.select(_median(), *_quartiles()))
+           .crossJoin(ranked_list(counts, True, 5, "top5")).crossJoin(ranked_list(counts, False, 5, "bottom5")))
     return out.where(F.col("unique_hashtags") > 0).select(
         "total_mentions", "unique_hashtags", "avg_count", "std_dev", "median", "p25", "p75",
         "most_popular", "least_popular", "top5", "bottom5")

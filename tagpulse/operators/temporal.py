@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.time import utc_hour
 from tagpulse.operators.ranking import top_k_per_group
+from tagpulse.session import materialize
 
 
 def _seconds(duration: str) -> int:
@@ -197,22 +198,26 @@ def watchlist_series(mention_rows: DataFrame, watch: DataFrame, step: str = "5 s
     each tick a watched tag reads its count of mentions before the tick when it
     is among the k largest then (ties by word), else 0.
 
-    After one pass for the newest time (a single value brought to the driver),
-    a single aggregation puts each mention
-    in slot 0 (before the first tick) or in the tick after which it counts; a
-    slot then expands to at most ``points`` ticks, and the per-tick top k is
-    found in two salted rounds so no tick is ranked whole in one task.
+    The mentions are read once, to count them by tag and step interval.  The
+    newest interval (a single value brought to the driver) sets the ticks; each
+    interval then falls in slot 0 (before the first tick) or in the tick after
+    which it counts, a slot expands to at most ``points`` ticks, and the
+    per-tick top k is found in two salted rounds so no tick is ranked whole in
+    one task.
     """
     step_us = _seconds(step) * 1_000_000
     last = points - 1
-    timed = mention_rows.where(F.col("event_time").isNotNull())
-    us = F.unix_micros("event_time")
-    newest = timed.agg(F.max(us).alias("t")).first()["t"]
+    by_interval = materialize(
+        mention_rows.where(F.col("event_time").isNotNull())
+        .groupBy("word", F.floor(F.unix_micros("event_time") / step_us).alias("interval"))
+        .agg(F.count(F.lit(1)).alias("n")), "intervals")
+    newest = by_interval.agg(F.max("interval").alias("t")).first()["t"]
     if newest is None:
         return mention_rows.sparkSession.createDataFrame([], "tick timestamp, word string, count bigint")
-    first_tick = F.lit((newest // step_us + 1) * step_us - step_us * last)
-    slot = F.when(us < first_tick, F.lit(0)).otherwise(F.floor((us - first_tick) / step_us) + 1).cast("int")
-    per_slot = timed.groupBy("word", slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
+    first = newest + 1 - last
+    first_tick = F.lit(first * step_us)
+    slot = F.greatest(F.col("interval") - first + 1, F.lit(0)).cast("int")
+    per_slot = by_interval.groupBy("word", slot.alias("slot")).agg(F.sum("n").alias("n"))
     cum = (per_slot.select("word", "n", F.explode(F.sequence(F.col("slot"), F.lit(last))).alias("i"))
            .groupBy("word", "i").agg(F.sum("n").alias("count")))
     top = top_k_per_group(cum, ["i"], [F.col("count").desc(), F.col("word").asc()], k, salt_col="word")

@@ -82,14 +82,15 @@ def test_heavy_hitters_error_bound(spark):
             [f"#tail{rng.randint(0, 20000)}" for _ in range(40000)]
     rng.shuffle(words)
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(6)
-    counters = 500
-    bound = len(words) / (counters + 1)
+    tracked = 2000
+    bound = 3.5 * len(words) / tracked
     exact = {}
     for w in words:
         exact[w] = exact.get(w, 0) + 1
-    got = {r.word: r["count"] for r in approx.approx_top_tags(df, 10, counters).collect()}
-    assert all(exact[w] - bound <= c <= exact[w] for w, c in got.items())
+    got = {r.word: r["count"] for r in approx.approx_top_tags(df, 10, tracked).collect()}
+    assert all(abs(c - exact[w]) <= bound for w, c in got.items())
     assert {f"#hot{i}" for i in range(5)} <= set(got)
+    assert approx.approx_top_tags(df.limit(0)).count() == 0
 
 
 def test_distinct_estimate(spark):

@@ -32,3 +32,13 @@ def test_rank_gathers_only_partition_sizes(spark):
         if "SinglePartition" in line:
             below = " ".join(lines[i + 1:i + 4])
             assert "_part" in below and "count" in below, below
+
+
+def test_summary_reads_the_tag_table_four_times(spark):
+    plan = _plan(tags.analytics_summary(spark, data_dir("sf0.001"))).split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") <= 4
+
+
+def test_top_tags_sketch_stays_in_the_jvm(spark):
+    plan = _plan(tags.approx_top_tags(spark, data_dir("sf0.001")))
+    assert "Python" not in plan and "InPandas" not in plan
