@@ -6,9 +6,11 @@ symbol from the longest known suffix of the last three.  A longer context stays
 in the tree only if its next symbols diverge from what the shorter one
 predicts; all distributions are smoothed towards the shorter context's.
 
-Word counts of the training documents are gathered too, for a unigram base
-score.  They grow with the corpus and are never sent anywhere whole: each block
-of documents receives the counts of its own words.
+Words of the training documents are counted too.  A word's own frequency, less
+a discount, gives its probability, and what the discounts leave over goes to
+the tree, which spells out any word, known or not.  All possible words together
+have probability 1.  The counts grow with the corpus and are never sent
+anywhere whole: each block of documents receives those of its own words.
 
 Null texts count as empty; an empty text consists of its end.
 """
@@ -153,6 +155,15 @@ def build_tree(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return table.ravel()
 
 
+def _token_scores(counts: np.ndarray, spelled: np.ndarray, discount: float, total: int, distinct: int) -> np.ndarray:
+    """log10 probability of tokens, from their training counts and their log10 probability under the tree."""
+    if not total:
+        return spelled
+    own = np.log(np.maximum(counts - discount, 1e-300) / total)
+    rest = spelled * np.log(10) + np.log(discount * distinct / total)
+    return np.where(counts > 0, np.logaddexp(own, rest), rest) / np.log(10)
+
+
 def score_likelihood(docs: DataFrame) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for each document.
 
@@ -167,7 +178,10 @@ def score_likelihood(docs: DataFrame) -> DataFrame:
     contexts = counts.where(F.col("kind") == _CONTEXT).select("key", "n").toArrow()
     table = spark.sparkContext.broadcast(build_tree(contexts["key"].to_numpy(), contexts["n"].to_numpy()))
     known = counts.where(F.col("kind") == _WORD).select("key", "n")
-    words, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    words, distinct, once, twice = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
+                                             F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    # The usual estimate for absolute discounting, kept between 0 and 1.
+    discount = (once + 1) / (once + 2 * twice + 2)
     ends = training.count()
     total, distinct = words + ends, distinct + (ends > 0)
 
@@ -197,7 +211,10 @@ def score_likelihood(docs: DataFrame) -> DataFrame:
             own[0] = np.diff(part.splits) + 1
             own[1], own[2] = (np.diff(x[part.splits]) for x in sums)
             symbols, offsets = _spelled(part, symbol)
-            own[3] = np.add.reduceat(table.value[_codes(symbols, offsets)], offsets[:-1], dtype=np.float64)
+            tokens = np.flatnonzero(symbols == 0) + 1
+            spelled = np.add.reduceat(table.value[_codes(symbols, offsets)], np.append(0, tokens[:-1]), dtype=np.float64)
+            scores = _token_scores(np.insert(n, part.splits[1:], ends), spelled, discount, total, distinct)
+            own[3] = np.add.reduceat(scores, part.splits[:-1] + np.arange(len(part.splits) - 1))
         found[1] += ends > 0
         found[2] += np.log10((ends + 0.1) / (total + 0.1 * (distinct + 1)))
         return pa.table({"doc_id": group["doc_id"], "held_out": group["held_out"],
