@@ -1,37 +1,59 @@
 """Licence scans by sentence rules.
 
-A text is cut into sentences and normalised; sentences known from licence
-notices become identifiers, in text order, and ordered rules over identifiers
-name the licences.  Everything runs in the JVM within the row, so there is no
-shuffle.  Null and empty texts name no licence.
+A text is normalised and searched for sentences known from licence notices,
+whether they stand on one line or are wrapped.  They become identifiers, in
+text order, and ordered rules over identifiers name the licences.  Everything
+runs in the JVM within the row, so there is no shuffle.  Null and empty texts
+name no licence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known licence sentences, normalised (lower case, one space between runs of
-#: letters and digits), and their identifiers.
+_UNDER = ("(?:dual )?(?:licen[sc]ed|released|distributed|published|provided|(?:made )?available) under (?:the terms (?:and conditions )?of )?"
+          "(?:the |an? )?")
+#: Pointers to the licence text that often end a notice.
+_SEE = ("(?: the license)?(?: see(?: the| file| accompanying| licen[sc]e| copying| md| txt)+"
+        "(?: for(?: more| full| the)* (?:details|information|text))?)?")
+_TERMS = "you can redistribute it and or modify it under the terms of the gnu general public license"
+_FSF = " as published by the free software foundation"
+_LATER = "(?: or(?: at your option)?(?: any)? (?:later|newer)(?: version)?)"
+
+#: Known licence sentences and their identifiers.  Sentences are normalised (lower case, one space between
+#: runs of letters and digits); groups of a regular expression give their variants.
 SENTENCES: dict[str, str] = {
-    "licensed under the apache license version 2 0": "apache-notice",
-    "licensed under the apache license version 2 0 the license": "apache-notice",
+    f"{_UNDER}apache(?: software)? license (?:version |v)?2 0{_SEE}": "apache-notice",
+    f"{_UNDER}apache 2 0(?: license)?{_SEE}": "apache-notice",
     "you may not use this file except in compliance with the license": "apache-compliance",
-    "released under the mit license": "mit-notice",
-    "this project is licensed under the mit license": "mit-notice",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit-grant",
-    "this work is licensed under the gnu general public license version 3": "gpl3-notice",
-    "this program is free software": "free-software",
-    "you can redistribute it and or modify it under the terms of the gnu general public license": "gpl-terms",
-    "either version 3 of the license or at your option any later version": "version-3-or-later",
-    "either version 2 of the license or at your option any later version": "version-2-or-later",
-    "licensed under cc by nc 4 0": "cc-by-nc-notice",
-    "licensed under cc by 4 0": "cc-by-notice",
-    "licensed under cc by sa 4 0": "cc-by-sa-notice",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd-grant",
-    "neither the name of the copyright holder nor the names of its contributors may be used": "bsd-endorsement",
+    f"{_UNDER}mit(?: x11)?(?: open source)? licen[sc]e(?: mit)?{_SEE}": "mit-notice",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software"
+    "(?: and associated documentation files the software to deal in the software without restriction including without "
+    "limitation(?: on)? the rights to use copy modify merge publish distribute sublicense and or sell copies of the "
+    "software and to permit persons to whom the software is furnished to do so(?: subject to the following conditions)?)?":
+        "mit-grant",
+    **{text: name for v in "32" for text, name in (
+        (f"{_UNDER}(?:gnu )?(?:general public license|gpl)(?: gpl)? ?(?:version |v)?{v}(?: 0)?{_LATER}(?: license)?{_SEE}",
+         f"gpl{v}-later-notice"),
+        (f"{_UNDER}(?:gnu )?(?:general public license|gpl)(?: gpl)? ?(?:version |v)?{v}(?: 0)?(?: only)?(?: license)?{_SEE}",
+         f"gpl{v}-notice"),
+        (f"either version {v} of the license or at your option any later version", f"version-{v}-or-later"),
+        (f"{_TERMS}{_FSF} either version {v} of the license or at your option any later version", f"gpl{v}-later-terms"),
+        (f"{_TERMS}(?: version {v}(?: only)?{_FSF}|{_FSF} version {v}(?: of the license)?(?: only)?)", f"gpl{v}-terms"),
+        (f"version {v} of the license", f"version-{v}"))},
+    "free software": "free-software",
+    f"{_TERMS}(?:{_FSF})?": "gpl-terms",
+    **{f"{_UNDER}(?:cc {short}|creative commons attribution{long}(?: cc {short})?) 4 0(?: international)?(?: public)?"
+       f"(?: licen[sc]e)?(?: cc {short} 4 0)?{_SEE}": f"cc-{short.replace(' ', '-')}-notice"
+       for short, long in (("by nc", " non ?commercial"), ("by", ""), ("by sa", " share ?alike"))},
+    "redistribution and use in source and binary forms with or without modification are permitted"
+    "(?: provided that the following conditions are met)?": "bsd-grant",
+    "neither the names? of (?s:.{1,100}?) nor the names? of (?:its |their |any |other |the )*contributors may be used"
+    "(?: to endorse or promote products derived from this software(?: without specific prior written permission)?)?":
+        "bsd-endorsement",
 }
 
 #: Licence and the identifiers that name it, which must follow each other among a text's identifiers.
@@ -39,9 +61,13 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("Apache-2.0", ("apache-notice",)),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-grant",)),
-    ("GPL-3.0-only", ("gpl3-notice",)),
-    ("GPL-3.0-or-later", ("free-software", "gpl-terms", "version-3-or-later")),
-    ("GPL-2.0-or-later", ("free-software", "gpl-terms", "version-2-or-later")),
+    *[rule for v in "32" for rule in (
+        (f"GPL-{v}.0-only", (f"gpl{v}-notice",)),
+        (f"GPL-{v}.0-only", ("free-software", f"gpl{v}-terms")),
+        (f"GPL-{v}.0-only", ("free-software", "gpl-terms", f"version-{v}")),
+        (f"GPL-{v}.0-or-later", (f"gpl{v}-later-notice",)),
+        (f"GPL-{v}.0-or-later", ("free-software", f"gpl{v}-later-terms")),
+        (f"GPL-{v}.0-or-later", ("free-software", "gpl-terms", f"version-{v}-or-later")))],
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
@@ -54,16 +80,27 @@ def scan_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES,
                   rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> DataFrame:
     """(doc_id, sentence_ids, licenses): known sentences in text order, and the distinct licences they name.
 
-    A sentence ends at a line break, a semicolon or colon, or at `.`, `!` or `?` before white
-    space.  ``licenses`` is in the order of ``rules``; where the rule for one
+    A sentence begins and ends with a line, at a semicolon or colon, or at `.`, `!` or `?`
+    before white space, and may go on over line breaks; its subject may be missing, so it may also
+    begin after "is" or "are".  Of several known sentences that begin at one place, the longest
+    entry counts.  ``licenses`` is in the order of ``rules``; where the rule for one
     licence begins with another's whole rule, only the longer match counts.
     """
-    known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
-    parts = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[\n;:]+|[.!?]+(?=\s|$)")
-    # Only sentences that share a word with licence notices are worth normalising.
-    likely = F.filter(parts, lambda x: x.rlike("licen[sc]e|permi|software|version|copyright"))
-    ids = F.filter(F.transform(likely, lambda x: F.try_element_at(
-        known, F.trim(F.regexp_replace(x, r"[^\p{L}\p{N}]+", " ")))), lambda x: x.isNotNull())
+    # Sentence ends become bars; semicolons that begin a line are comment marks.
+    text = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"(?<![\n;])[;:]+|[.!?]+(?=\s|$)", "|")
+    text = F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\n|]+", " "), r" ?\n[ \n]*", "\n")
+    entries = "|".join(sorted(sentences, key=len, reverse=True)).replace(" ", "[ \\n]") or "(?!)"
+    pattern = rf"(?:\A|[\n|]|(?<![^ \n|])(?:is|are)(?=[ \n]))[ \n]*({entries})(?= ?(?:[\n|]|\z))"
+    kinds: dict[str, list[str]] = {}
+    for sentence in sorted(sentences, key=len, reverse=True):
+        kinds.setdefault(sentences[sentence], []).append(sentence)
+
+    def identify(x: Column) -> Column:
+        plain = F.translate(x, "\n", " ")
+        return F.coalesce(*[F.when(plain.rlike(rf"\A(?:{'|'.join(k)})\z"), F.lit(i)) for i, k in kinds.items()],
+                          F.lit(None).cast("string"))
+
+    ids = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), identify)
     found = docs.select("doc_id", F.explode(F.array(ids)).alias("sentence_ids"))
     line = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
 
