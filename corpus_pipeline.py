@@ -33,7 +33,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and hosts that mostly have such."""
+    """Drop short, repetitive and junk documents, and hosts that mostly have such."""
     return _without(docs, judge_documents(docs).where("NOT kept"))
 
 

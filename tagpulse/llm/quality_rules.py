@@ -3,7 +3,8 @@
 Each document is measured once, in the JVM.  Rule failures are summed by host
 (column ``source``), each host's failure rate is shrunk towards the corpus by a
 beta prior fitted to all hosts, and hosts whose shrunk rate is too high lose
-all their documents.
+all their documents.  On the other hosts each document is judged by itself; the
+worse its host, the fewer symbols and repeated lines it may have.
 
 Null texts have no words and fail; a null host counts as the host ''.
 """
@@ -104,12 +105,16 @@ def host_rates(judged: DataFrame) -> DataFrame:
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Statistics, own rule failures, ``base_failed``, ``host_rate`` and ``kept`` for each document.
 
-    ``kept`` is false for documents that are too short or too repetitive, and
-    for all documents of a host that fails.
+    ``kept`` is false for documents that are too short or too repetitive, or have
+    too many symbols or repeated lines, and for all documents of a host that
+    fails.  The limits on symbols and repeated lines shrink by the host's rate.
     """
     judged = materialize(_failures(document_statistics(docs)).select(
         "*", (F.col("short") | F.col("repetitive")).alias("base_failed"),
         F.coalesce("source", F.lit("")).alias("host")), "statistics")
     hosts = materialize(host_rates(judged).groupBy("host").agg(F.max("rate").alias("host_rate")), "host-rates")
+    trust = 1 - F.col("host_rate")
+    clean = ((F.col("n_symbols") <= MAX_SYMBOLS * trust * F.col("n_words"))
+             & (F.col("n_dup_lines") <= MAX_DUPLICATE_LINES * trust * F.col("n_lines")))
     return (join_lookup(judged, hosts, ["host"]).drop("host")
-            .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= MAX_HOST_FAILURES)))
+            .withColumn("kept", ~F.col("base_failed") & clean & (F.col("host_rate") <= MAX_HOST_FAILURES)))
