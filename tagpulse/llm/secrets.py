@@ -34,11 +34,20 @@ class Rule(NamedTuple):
     least: int = 0
 
 
+# What may stand between the lines of a key: white space, quotes and other marks, or escaped line breaks.
+_GAP = r"""(?:[\s>|*#"',;]|\\[nr])+"""
+_HEADER = r"(?:(?:\r?\n|(?:\\r)?\\n)[\x20\t>|*#]*[A-Za-z-]+:[^\r\n\\]*)"
+#: A private key up to its END line or, without one, to the end of its base64 lines.
+PRIVATE_KEY = (r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+               r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+               rf"|{_HEADER}*(?:{_GAP}[A-Za-z0-9+/]{{16,}}={{0,2}})+"
+               rf"(?:{_GAP}[A-Za-z0-9+/]+(?:={{1,2}}|(?=[\x20\t]*(?:[\"'\\\r\n]|\Z))))?(?:{_GAP}=[A-Za-z0-9+/]{{4}})?)?")
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
