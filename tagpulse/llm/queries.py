@@ -10,9 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.llm import (decontamination, language, licenses, mixture, near_duplicates, quality_model, quality_rules,
-                          secrets, suffix_model, toxicity)
+                          secrets, suffix_model, toxicity, url_rules)
 from tagpulse.sources.stores import read_table
 
+#: Sites that are judged by name; everything else is left to mined rules.
+SITE_RULES = (
+    url_rules.SiteRule("allow", "com", "/"),
+    url_rules.SiteRule("block", "example.com", "/en/"),
+    url_rules.SiteRule("allow", "www.example.com", "/en/"),
+    url_rules.SiteRule("block", "net", "/es/"),
+    url_rules.SiteRule("block", "net", "/fr/"),
+)
+
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of the sources takes from each document."""
@@ -84,3 +93,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of each document under a suffix tree, beside a unigram base score."""
     return suffix_model.score_likelihood(read_table(spark, data_dir, "documents"))
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and the listed site rule that decides, if any."""
+    return url_rules.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)

@@ -43,7 +43,7 @@ class Words(NamedTuple):
     hashes: np.ndarray  # uint64
     starts: np.ndarray  # byte offsets into ``data``
     ends: np.ndarray
-    data: np.ndarray  # lower-cased bytes of the slice
+    data: np.ndarray  # bytes of the slice, lower-cased on demand
     offsets: np.ndarray  # byte offset of each text in ``data``
     running: np.ndarray  # running polynomial sum, from which any span's hash follows
 
@@ -83,10 +83,10 @@ def text_bytes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         row = end
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> Iterator[Words]:
-    """Words of every text, lower-cased A-Z, as runs of ``word_bytes``."""
+def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool = True) -> Iterator[Words]:
+    """Words of every text as runs of ``word_bytes``; A-Z are lower-cased unless ``lower`` is false."""
     for row, data, offsets in text_bytes(texts):
-        data = LOWER[data]
+        data = LOWER[data] if lower else data
         inside = np.zeros(len(data) + 2, dtype=bool)
         inside[1:-1] = word_bytes[data]
         at_start = inside[1:-1] & ~inside[:-2]
