@@ -57,17 +57,17 @@ def with_body(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "v
     return parsed.select(*keep, F.when(single, F.get("_parsed", F.lit(0))).alias("_body"))
 
 
-def decode_posts(raw: DataFrame) -> DataFrame:
+def decode_posts(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One post per message whose body is a JSON object.
 
-    Columns: partition, offset, author, text, event_time (the post's own time
+    Columns: ``keep`` of the message, author, text, event_time (the post's own time
     read as UTC, null when missing or malformed).  Replays stay separate posts.
     Works unchanged on a streaming DataFrame.
     """
-    parsed = with_body(raw, ("partition", "offset"))
+    parsed = with_body(raw, keep)
     return (parsed
             .where(F.col("_body").isNotNull())
-            .select("partition", "offset",
+            .select(*keep,
                     F.col("_body.user").alias("author"),
                     F.col("_body.text").alias("text"),
                     parse_post_time(F.col("_body.timestamp")).alias("event_time")))
