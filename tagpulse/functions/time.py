@@ -37,3 +37,17 @@ def utc_text(ts: Column) -> Column:
 def parse_utc_text(text: Column) -> Column:
     """Inverse of :func:`utc_text`: ``yyyy-MM-dd HH:mm:ss`` text read as UTC."""
     return parse_post_time(text)
+
+
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+
+
+def duration_seconds(duration: str) -> int:
+    """Seconds in a duration such as ``'30 seconds'`` or ``'1 day 12 hours'``; a day has 24 hours."""
+    parts = duration.split()
+    return sum(int(n) * _UNIT_SECONDS[unit.rstrip("s")] for n, unit in zip(parts[::2], parts[1::2], strict=True))
+
+
+def earlier(ts: Column, duration: str) -> Column:
+    """The moment ``duration`` before a timestamp, whatever clock changes the session's time zone has in between."""
+    return F.timestamp_micros(F.unix_micros(ts) - duration_seconds(duration) * 1_000_000)

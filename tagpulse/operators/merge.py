@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagpulse.functions.time import earlier
 from tagpulse.operators.counts import rank_tags
 
 
@@ -35,4 +36,4 @@ def merge_set(stored: DataFrame, delta: DataFrame, keys: list[str], values: list
 
 def expire_stale(table: DataFrame, time_col: str, as_of: Column, ttl: str) -> DataFrame:
     """Rows refreshed within ``ttl`` (a duration such as ``'7 days'``) before ``as_of``."""
-    return table.where(F.col(time_col) >= as_of - F.expr(f"INTERVAL {ttl}"))
+    return table.where(F.col(time_col) >= earlier(as_of, ttl))

@@ -9,17 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.functions.time import utc_hour
+from tagpulse.functions.time import duration_seconds, utc_hour
 from tagpulse.operators.ranking import top_k_per_group
 from tagpulse.session import materialize
 
 
-def _seconds(duration: str) -> int:
-    value, unit = duration.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
-    return int(value) * scale[unit.rstrip("s")]
-
-
 def window_counts(mention_rows: DataFrame, size: str = "60 seconds", slide: str = "30 seconds") -> DataFrame:
     """(word, window_start, window_end, window_count) per tag per sliding window."""
     return window_activity(mention_rows, size, slide).drop("last_seen")
@@ -163,7 +157,7 @@ def ingest_rate(messages: DataFrame, interval: str = "5 seconds", last: int = 13
     then only messages inside the reported span are grouped, and the span is
     filled with zero intervals.
     """
-    step_us = _seconds(interval) * 1_000_000
+    step_us = duration_seconds(interval) * 1_000_000
     spark = messages.sparkSession
     schema = "window_start timestamp, records bigint, per_second double"
     us = F.unix_micros(time_col)
@@ -183,7 +177,7 @@ def ingest_rate(messages: DataFrame, interval: str = "5 seconds", last: int = 13
 
 def interval_rates(messages: DataFrame, interval: str = "5 seconds", time_col: str = "timestamp") -> DataFrame:
     """(window_start, records, per_second) for every interval holding a message."""
-    step = _seconds(interval)
+    step = duration_seconds(interval)
     return (messages.groupBy(F.window(time_col, interval).alias("w"))
             .agg(F.count(F.lit(1)).alias("records"))
             .select(F.col("w.start").alias("window_start"), F.col("records").cast("long"),
@@ -205,7 +199,7 @@ def watchlist_series(mention_rows: DataFrame, watch: DataFrame, step: str = "5 s
     per-tick top k is found in two salted rounds so no tick is ranked whole in
     one task.
     """
-    step_us = _seconds(step) * 1_000_000
+    step_us = duration_seconds(step) * 1_000_000
     last = points - 1
     by_interval = materialize(
         mention_rows.where(F.col("event_time").isNotNull())

@@ -7,13 +7,17 @@ import tempfile
 import threading
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tagpulse",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """Return a session with the settings the library is tuned for.
 
+    ``checkpoint_dir`` is the shared folder for intermediate copies where
+    ``spark.checkpoint.dir`` isn't set, neither here nor on the command line.
+
     AQE stays on so shuffle partition counts and skewed joins are re-planned at
     run time; the session time zone is UTC so any rendered time is UTC.
     """
@@ -28,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "tagpulse",
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir and not SparkConf().contains("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 

@@ -26,6 +26,7 @@ _JSON_OPTIONS = {
 
 # Field of an object put after the body.  The parser stops after the first
 # complete value, so a body is one object exactly if this one comes second.
+# Its value is a digest of the body, which no body can contain.
 _END = "_end"
 _BODIES = T.ArrayType(T.StructType([*schemas.BODY.fields, T.StructField(_END, T.StringType())]))
 
@@ -41,8 +42,10 @@ def read_messages(spark: SparkSession, path: str, partitions: int | None = None)
 
 
 def _body(value: Column) -> Column:
-    text = F.try_validate_utf8(value.cast("string"))
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')), _BODIES, _JSON_OPTIONS)
+    """Struct of the values that the body parses into and the digest that must end them."""
+    text, digest = F.try_validate_utf8(value.cast("string")), F.sha1(value)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), digest, F.lit('"}]')), _BODIES, _JSON_OPTIONS)
+    return F.struct(parsed.alias("values"), digest.alias("digest"))
 
 
 def with_body(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "value")) -> DataFrame:
@@ -53,8 +56,8 @@ def with_body(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "v
     than once per later reference.
     """
     parsed = raw.select(*keep, F.explode(F.array(_body(F.col("value")))).alias("_parsed"))
-    single = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))[_END] == "1")
-    return parsed.select(*keep, F.when(single, F.get("_parsed", F.lit(0))).alias("_body"))
+    single = (F.size("_parsed.values") == 2) & (F.get("_parsed.values", F.lit(1))[_END] == F.col("_parsed.digest"))
+    return parsed.select(*keep, F.when(single, F.get("_parsed.values", F.lit(0))).alias("_body"))
 
 
 def decode_posts(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

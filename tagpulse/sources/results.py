@@ -168,6 +168,18 @@ class BatchTable:
             _tidy(spark, self.root, "batch", last + 1)
             _tidy(spark, self.root, "base", last)
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """Folders that no reader needs any more: what the newest base but one has folded, and older attempts.
+
+        Each process removes such folders of its own; those of a process that was stopped
+        stay, at most one compaction interval of them, until someone deletes the listed ones.
+        """
+        bases = sorted(committed(spark, self.root, "base"))
+        old = bases[-2] if len(bases) > 1 else -1
+        current = {*committed(spark, self.root, "base").values(), *committed(spark, self.root, "batch").values()}
+        return [path for prefix, least in (("base", old), ("batch", old + 1))
+                for n, _, path in _children(spark, self.root, prefix) if n < least or path not in current]
+
     def expire(self, spark: SparkSession, stale: Column) -> None:
         """Remove the rows for which ``stale`` holds from the stored table."""
         newest = max([*committed(spark, self.root, "base"), *committed(spark, self.root, "batch")], default=None)
@@ -185,6 +197,10 @@ class Snapshot:
         _write(df.withColumn("updated_at", F.current_timestamp()).coalesce(1), self.root, "batch", batch_id)
         _tidy(df.sparkSession, self.root, "batch", batch_id - 1)
 
+    def newest(self, spark: SparkSession) -> int:
+        """Number of the newest complete batch, or -1."""
+        return max(committed(spark, self.root, "batch"), default=-1)
+
     def read(self, spark: SparkSession) -> DataFrame | None:
         have = committed(spark, self.root, "batch")
         return spark.read.parquet(have[max(have)]) if have else None

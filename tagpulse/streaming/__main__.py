@@ -1,17 +1,19 @@
-"""Run the streaming jobs and write the dashboard reports.
+"""Run the streaming jobs and keep the dashboard reports fresh.
 
-    spark-submit tagpulse/streaming/__main__.py --tables s3://bucket/tagpulse --servers broker:9092 --topic posts
     python -m tagpulse.streaming --tables /data/live --messages /data/topic --drain
 
-With ``--drain`` it stops once the input is used up and writes the reports to
-``<tables>/reports``.  An error in any job ends the script with that error.
+Reports are written to ``<tables>/reports``, every ``--report-every`` seconds while the jobs
+run and, with ``--drain``, once more when the input is used up.  Each writing is complete
+before readers see it.  A restart goes on from the checkpoints below ``--tables``.  An error in any
+job ends the script with that error.  Without ``spark.checkpoint.dir``, intermediate copies go below ``--tables`` too.
 """
 
 from __future__ import annotations
 
 import argparse
+import time
 
-from tagpulse.plans.live import write_reports
+from tagpulse.plans.live import publish_reports
 from tagpulse.plans.streams import DRAIN
 from tagpulse.session import build_session
 from tagpulse.streaming import jobs
@@ -25,18 +27,28 @@ def main(args: list[str] | None = None) -> None:
     parser.add_argument("--servers", help="Kafka bootstrap servers, instead of --messages")
     parser.add_argument("--topic", help="Kafka topic")
     parser.add_argument("--max-per-trigger", type=int, help="offsets or files in one micro-batch")
+    parser.add_argument("--report-every", type=float, default=60, help="seconds between reports while the jobs run")
     parser.add_argument("--drain", action="store_true", help="stop when the input is used up, then write the reports")
     given = parser.parse_args(args)
     if not given.messages and not given.servers:
         parser.error("give --messages or --servers")
-    spark = build_session()
+    root = given.tables.rstrip("/")
+    spark = build_session(checkpoint_dir=f"{root}/_work")
     kafka = {"kafka.bootstrap.servers": given.servers} if given.servers else None
-    sinks = jobs.Sinks(given.tables.rstrip("/"))
+    sinks = jobs.Sinks(root)
     triggers = {name: DRAIN for name in ("trends", "velocity", "peak_hours", "pairs")} if given.drain else None
+    last = time.monotonic()
+
+    def report() -> None:
+        nonlocal last
+        if time.monotonic() - last >= given.report_every:
+            publish_reports(spark, sinks)
+            last = time.monotonic()
+
     jobs.run_all(spark, lambda: message_stream(spark, given.messages, kafka, given.topic, max_per_trigger=given.max_per_trigger),
-                 sinks, triggers, drain=given.drain)
+                 sinks, triggers, drain=given.drain, meanwhile=report)
     if given.drain:
-        sinks.table("reports", ["report"], "set").write(write_reports(spark, sinks), 0)
+        publish_reports(spark, sinks)
 
 
 if __name__ == "__main__":

@@ -12,6 +12,7 @@ counts.  Every query has its own checkpoint; errors in a handler fail it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -207,13 +208,13 @@ def raw_copy(messages: DataFrame, sinks: Sinks, trigger: dict | None = None) ->
 
 
 def run_all(spark: SparkSession, make_messages, sinks: Sinks, triggers: dict | None = None,
-            drain: bool = False) -> list[StreamingQuery]:
+            drain: bool = False, meanwhile: Callable[[], None] | None = None) -> list[StreamingQuery]:
     """Start the four jobs, each on its own trigger and checkpoint, and wait.
 
     Live, this returns when any of the four stops, after stopping the rest,
     and raises that query's error; other streams of the session don't matter.
     With ``drain`` every query runs until the input is used up, and the first
-    error is raised.
+    error is raised.  ``meanwhile`` is called about once a second; an error in it ends the jobs.
     """
     triggers = triggers or {}
     queries = [
@@ -223,12 +224,10 @@ def run_all(spark: SparkSession, make_messages, sinks: Sinks, triggers: dict | N
         stream_pairs(make_messages(), sinks, triggers.get("pairs")),
     ]
     try:
-        if drain:
-            for q in queries:
-                q.awaitTermination()
-        else:
-            while all(q.isActive for q in queries):
-                queries[0].awaitTermination(1)
+        while (any if drain else all)(q.isActive for q in queries) and not any(q.exception() for q in queries):
+            next(q for q in queries if q.isActive).awaitTermination(1)
+            if meanwhile:
+                meanwhile()
     finally:
         for q in queries:
             if q.isActive:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.operators import reports
 from tagpulse.operators.graph import connected_components
-from tagpulse.operators.merge import merge_add
+from tagpulse.operators.merge import expire_stale, merge_add
 from tagpulse.operators.pairs import tag_pairs
 from tagpulse.sources.messages import decode_posts, invalid_messages
 from tagpulse.sources.results import BatchTable, VersionedTable
@@ -83,3 +83,15 @@ def test_long_post_makes_its_pairs_once(spark):
     text = " ".join(f"#tag{i:04}" for i in range(1500))
     posts = spark.createDataFrame([(0, 0, text)], "partition int, offset long, text string")
     assert tag_pairs(posts).count() == 1500 * 1499 // 2
+
+
+def test_expiry_counts_hours_across_clock_changes(spark):
+    # New York moved its clocks on 9 March 2025, within the fortnight.
+    rows = spark.sql("SELECT timestamp_micros(1742000000000000 - 14 * 86400000000 - x) AS last_seen, x FROM VALUES (0L), (1L) AS t(x)")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        as_of = F.timestamp_micros(F.lit(1742000000000000))
+        assert [r.x for r in expire_stale(rows, "last_seen", as_of, "14 days").collect()] == [0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

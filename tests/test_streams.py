@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 import os
+import subprocess
+import sys
 import tempfile
 
 import pytest
@@ -156,3 +158,25 @@ def test_live_run_ignores_other_streams_and_raises_own_errors(spark):
 
     with pytest.raises(Exception, match="made-up failure"):
         jobs.run_all(spark, messages, jobs.Sinks(tempfile.mkdtemp(prefix="live-")))
+
+
+def _run_script(*options):
+    script = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "submit_streams.py")
+    done = subprocess.run([sys.executable, script, *options], cwd=tempfile.mkdtemp(prefix="elsewhere-"), capture_output=True,
+                          text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+
+
+def test_submitted_script_resumes_and_reports(spark):
+    src, tables = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="live-")
+    options = ("--tables", tables, "--messages", src + "/*", "--max-per-trigger", "1", "--drain", "--report-every", "1")
+    for n, rows in enumerate(BATCHES[:2]):
+        _write_batch(spark, src, n, rows)
+    _run_script(*options)
+    for n, rows in enumerate(BATCHES[2:], start=2):
+        _write_batch(spark, src, n, rows)
+    _run_script(*options)
+    reports = jobs.Sinks(tables).snapshot("reports")
+    found = {r.report: json.loads(r.json) for r in reports.read(spark).collect()}
+    assert [(x["word"], x["count"]) for x in found["trends"]] == [("#aa", 3), ("#bb", 2), ("#cc", 1)]
+    assert len(found) == 6 and reports.newest(spark) > 1  # reports were also written while the jobs ran
