@@ -6,8 +6,9 @@
    Bands with the same members are compared once.
 3. Within a band's group, signatures are compared batch by batch.  A pair is
    dropped once the posterior probability that its similarity reaches the
-   threshold is below ``MISS``; survivors are compared on their whole sets.
-   The group is searched breadth-first, and only against members not yet
+   threshold is below ``MISS``.  Only members with a surviving partner go on, and only
+   their texts are fetched, to compare whole sets.
+   Each group is searched breadth-first, and only against members not yet
    linked, so neither rows nor comparisons are made for all pairs of a group of
    mutual copies.  One link for each newly reached member comes out.
 4. Connected components of the links are the duplicate groups.
@@ -18,6 +19,7 @@ none and are linked with nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -39,6 +41,8 @@ BANDS, BAND_HASHES = 28, 5
 MISS = 1e-4
 #: Members of a band that one task compares; larger groups are compared block by block.
 BLOCK = 4096
+#: Hash values by which unwanted texts are told before they travel; bounds what is broadcast.
+SLOTS = 1 << 21
 
 _HASHES = BANDS * BAND_HASHES
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -100,6 +104,29 @@ def _least_matches(n: int) -> int:
 _BATCHES = [(a, a + BANDS, _least_matches(a + BANDS)) for a in range(0, _HASHES, BANDS)]
 
 
+def _similar(marks: np.ndarray, at: int, others: np.ndarray) -> np.ndarray:
+    """Those of the others whose signatures leave similarity to member ``at`` probable enough."""
+    equal = np.zeros(len(others), dtype=np.int64)
+    for a, b, least in _BATCHES:
+        equal += (marks[others, a:b] == marks[at, a:b]).sum(axis=1)
+        others, equal = others[equal >= least], equal[equal >= least]
+    return others
+
+
+def _search(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Breadth-first search of n members: each member, and those not reached before that are near it."""
+    rest, queue = np.arange(n), []
+    while len(rest):
+        if not queue:
+            queue, rest = [rest[0]], rest[1:]
+        at = queue.pop()
+        found = near(at, rest)
+        if len(found):
+            yield at, found
+            queue += found.tolist()
+            rest = np.setdiff1d(rest, found, assume_unique=True)
+
+
 def link_group(classes: np.ndarray, marks: np.ndarray, texts: pa.Array) -> list[tuple[int, int]]:
     """Links that connect all members whose similarity reaches the threshold, directly or through others."""
     classes, first = np.unique(classes, return_index=True)
@@ -110,36 +137,41 @@ def link_group(classes: np.ndarray, marks: np.ndarray, texts: pa.Array) -> list[
     ends = np.cumsum(size)
     parts = [ids[e - n:e] for e, n in zip(ends, size)]
     present = np.zeros(int(ids.max()) + 1, dtype=bool)
-    links, rest, queue = [], np.arange(len(classes)), []
-    while len(rest):
-        if not queue:
-            queue, rest = [rest[0]], rest[1:]
-        at = queue.pop()
-        near, equal = rest, np.zeros(len(rest), dtype=np.int64)
-        for a, b, least in _BATCHES:
-            equal += (marks[near, a:b] == marks[at, a:b]).sum(axis=1)
-            near, equal = near[equal >= least], equal[equal >= least]
-        if len(near):
-            present[parts[at]] = True
-            offsets = np.concatenate([[0], np.cumsum(size[near])[:-1]])
-            shared = np.add.reduceat(present[np.concatenate([parts[i] for i in near])], offsets, dtype=np.int64)
-            present[parts[at]] = False
-            near = near[100 * shared >= SIMILARITY * (size[at] + size[near] - shared)]
-            links += [(int(classes[at]), int(classes[i])) for i in near]
-            queue += near.tolist()
-            rest = np.setdiff1d(rest, near, assume_unique=True)
-    return links
+
+    def near(at: int, rest: np.ndarray) -> np.ndarray:
+        rest = _similar(marks, at, rest)
+        if not len(rest):
+            return rest
+        present[parts[at]] = True
+        offsets = np.concatenate([[0], np.cumsum(size[rest])[:-1]])
+        shared = np.add.reduceat(present[np.concatenate([parts[i] for i in rest])], offsets, dtype=np.int64)
+        present[parts[at]] = False
+        return rest[100 * shared >= SIMILARITY * (size[at] + size[rest] - shared)]
+
+    return [(int(classes[at]), int(classes[i])) for at, found in _search(len(classes), near) for i in found]
+
+
+def _marks(group: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(group["marks"].to_pylist()), np.uint8).reshape(-1, _HASHES)
+
+
+def _with_partners(group: pa.Table) -> pa.Table:
+    """Members of a group with a partner whose signature is similar."""
+    marks = _marks(group)
+    some = np.zeros(len(marks), dtype=bool)
+    for at, found in _search(len(marks), lambda at, rest: _similar(marks, at, rest)):
+        some[at] = some[found] = True
+    return group.filter(pa.array(some))
 
 
 def _link(group: pa.Table) -> pa.Table:
     group = group.combine_chunks()
-    marks = np.frombuffer(b"".join(group["marks"].to_pylist()), np.uint8).reshape(-1, _HASHES)
-    links = link_group(group["class"].to_numpy(), marks, group["text"].combine_chunks())
+    links = link_group(group["class"].to_numpy(), _marks(group), group["text"].combine_chunks())
     return pa.table({"u": pa.array([a for a, _ in links], pa.int64()), "v": pa.array([b for _, b in links], pa.int64())})
 
 
 def _candidate_groups(signed: DataFrame) -> DataFrame:
-    """(bucket, left, right, class, doc_id, text_key, marks) of all representatives that share a band."""
+    """(bucket, left, right, class, doc_id, text_key, marks) of the representatives that share a band and look alike."""
     chosen = materialize(signed.where("class IS NOT NULL").dropDuplicates(["class"]).drop("n_shingles"), "representatives")
     # Only class and bucket travel for each band; the rest joins those that share one.
     members = chosen.select("class", F.explode("bands").alias("bucket"))
@@ -149,10 +181,11 @@ def _candidate_groups(signed: DataFrame) -> DataFrame:
               .where("n > 1").groupBy("n", "low", "high", "all").agg(F.min("bucket").alias("bucket")))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    return (members.join(shared.select("bucket", blocks.alias("blocks")), "bucket")
+    groups = (members.join(shared.select("bucket", blocks.alias("blocks")), "bucket")
             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("bucket", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "class")
             .join(chosen.drop("bands"), "class"))
+    return groups.groupBy("bucket", "left", "right").applyInArrow(_with_partners, groups.schema)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -167,6 +200,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                          "signatures")
     groups = materialize(_candidate_groups(signed), "candidates")
     wanted = groups.select("class", "doc_id", "text_key").distinct()
+    # Texts that surely aren't wanted go before the shuffle, by a table of at most SLOTS numbers.
+    slot = F.pmod("text_key", F.lit(SLOTS)).cast("int").alias("slot")
+    docs = docs.join(F.broadcast(wanted.select(slot).distinct()), F.pmod("text_key", F.lit(SLOTS)).cast("int") == F.col("slot"), "left_semi")
     texts = (docs.alias("d").join(wanted.alias("w"), (F.col("d.text_key") == F.col("w.text_key"))
                                   & F.col("d.doc_id").eqNullSafe(F.col("w.doc_id"))).select("w.class", "d.text"))
     links = (groups.select("bucket", "left", "right", "class", "marks").join(texts, "class")
@@ -175,7 +211,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = signed.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("first_id"))
     joined = materialize(classes.join(linked.select(F.col("word").alias("class"), "component"), "class", "left")
                          .withColumn("component", F.coalesce("component", "class")), "classes")
-    firsts = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Written first, so that the join may split a component of many classes.
+    firsts = materialize(joined.groupBy("component").agg(F.min("first_id").alias("component_id")), "components")
     labels = joined.join(firsts, "component").select("class", "component_id")
     return (signed.select("doc_id", "n_shingles", "class").join(labels, "class", "left")
             .withColumn("component_id", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Words as runs of anything but ASCII white space, as a Java pattern.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Bytes of text that are measured at once; Spark bounds its batches by rows only.
+BATCH_BYTES = 4 << 20
+
+
+def _by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices whose texts take about ``BATCH_BYTES``; a longer text is a slice of its own."""
+    sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(sizes) - sizes) // BATCH_BYTES
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    for a, b in zip(starts[:-1], starts[1:]):
+        yield batch.slice(a, b - a)
 
 
 def map_texts(rows: DataFrame, measure: Callable[[pa.Array], dict[str, pa.Array]], columns: str) -> DataFrame:
@@ -24,10 +37,13 @@ def map_texts(rows: DataFrame, measure: Callable[[pa.Array], dict[str, pa.Array]
     names = [f.name for f in added]
 
     def run(batches):
-        for batch in batches:
-            found = measure(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + [found[n] for n in names],
-                                             names=keep + names)
+        for whole in batches:
+            for batch in _by_size(whole):
+                found = measure(batch.column("text"))
+                yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + [found[n] for n in names],
+                                                 names=keep + names)
+        # Spark keeps the process for later tasks; it shouldn't keep this one's memory too.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
