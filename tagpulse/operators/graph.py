@@ -18,14 +18,16 @@ from tagpulse.session import materialize
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    # Written first: a join with a table, unlike one with an aggregate, may split
+    # the edges of a heavy node over several tasks.
+    low = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")), "least-neighbours")
     return (both.join(low, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    low = ordered.groupBy("u").agg(F.min("v").alias("m"))
+    low = materialize(ordered.groupBy("u").agg(F.min("v").alias("m")), "least-neighbours")
     moved = ordered.join(low, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), "m")
     return (moved.unionByName(low.select("u", "m"))
             .select("u", F.col("m").alias("v")).distinct())
