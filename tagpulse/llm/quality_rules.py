@@ -39,8 +39,8 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     """(doc_id, source, n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words).
 
     Repeated windows are found by sorting, within the row, one long per
-    window: a hash of its three words above the window's position.  Equal
-    hashes are then neighbours, so the work is n log n for texts of any length.
+    window: the low bits of a hash of its three words above the window's position.  Equal
+    windows then have an equal neighbour, so the work is n log n for texts of any length.
     """
     df = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
     df = _once(df, "words", F.array_remove(F.split("text", _SPACE), ""))
@@ -59,9 +59,16 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     def same(x: Column, i: Column) -> Column:
         return F.call_function("shiftright", x.bitwiseXOR(F.get("keys", i)), F.col("bits")) == 0
 
-    repeated = F.filter("keys", lambda x, i: same(x, i - 1) | same(x, i + 1))
-    df = _once(df.drop("words"), "at", F.sort_array(F.transform(
-        repeated, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1))))
+    # Equal windows are among those with an equal neighbour.  The shift has cut their hashes, so
+    # these few are sorted once more by their whole hashes.
+    near = F.filter("keys", lambda x, i: same(x, i - 1) | same(x, i + 1))
+    place = F.transform(near, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1).cast("int"))
+    df = _once(df, "places", place)
+    df = _once(df, "near", F.sort_array(F.transform("places", lambda i: F.struct(
+        F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.alias("place")))))
+    repeated = F.filter("near", lambda x, i: F.coalesce(x["hash"] == F.get("near", i - 1)["hash"], F.lit(False))
+                        | F.coalesce(x["hash"] == F.get("near", i + 1)["hash"], F.lit(False)))
+    df = _once(df.drop("words", "keys", "places"), "at", F.sort_array(F.transform(repeated, lambda x: x["place"])))
     covered = F.aggregate(F.transform("at", lambda p, i: F.least(F.coalesce(F.get("at", i + 1) - p, F.lit(3)), F.lit(3))),
                           F.lit(0).cast("long"), lambda total, x: total + x)
     return df.select("doc_id", "source", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines",
