@@ -62,13 +62,16 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     # Equal windows are among those with an equal neighbour.  The shift has cut their hashes, so
     # these few are sorted once more by their whole hashes.
     near = F.filter("keys", lambda x, i: same(x, i - 1) | same(x, i + 1))
-    place = F.transform(near, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1).cast("int"))
-    df = _once(df, "places", place)
-    df = _once(df, "near", F.sort_array(F.transform("places", lambda i: F.struct(
-        F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.alias("place")))))
+    low = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
+
+    def whole(x: Column) -> Column:
+        i = x.bitwiseAND(low).cast("int")
+        return F.struct(F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.alias("place"))
+
+    df = _once(df, "near", F.sort_array(F.transform(near, whole))).drop("words", "keys")
     repeated = F.filter("near", lambda x, i: F.coalesce(x["hash"] == F.get("near", i - 1)["hash"], F.lit(False))
                         | F.coalesce(x["hash"] == F.get("near", i + 1)["hash"], F.lit(False)))
-    df = _once(df.drop("words", "keys", "places"), "at", F.sort_array(F.transform(repeated, lambda x: x["place"])))
+    df = _once(df, "at", F.sort_array(F.transform(repeated, lambda x: x["place"])))
     covered = F.aggregate(F.transform("at", lambda p, i: F.least(F.coalesce(F.get("at", i + 1) - p, F.lit(3)), F.lit(3))),
                           F.lit(0).cast("long"), lambda total, x: total + x)
     return df.select("doc_id", "source", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines",
