@@ -140,6 +140,19 @@ def fastest_rising(velocity: DataFrame, k: int = 10) -> DataFrame:
                       "current", "previous", "pct_change")
 
 
+def velocity_alerts(rising: DataFrame) -> DataFrame:
+    """One row with ``data``, the fastest risers in order."""
+    items = F.array_sort(F.collect_list(F.struct("position", "word", "current", "previous", "pct_change")))
+    return rising.agg(F.transform(items, lambda x: F.struct(*[x[c].alias(c) for c in ("word", "current", "previous", "pct_change")]))
+                      .alias("data"))
+
+
+def newest_windows(windows: DataFrame, k: int = 2) -> DataFrame:
+    """(word, newest): each tag's ``k`` newest windows as structs of window_start and window_count."""
+    top = F.slice(F.sort_array(F.collect_list(F.struct("window_start", "window_count")), asc=False), 1, k)
+    return windows.groupBy("word").agg(top.alias("newest"))
+
+
 def velocity_direction(rising: DataFrame) -> DataFrame:
     """Label each riser up/down/neu and scale |change| to the list's largest, in whole percent."""
     largest = F.greatest(F.max(F.abs("pct_change")).over(Window.partitionBy()), F.lit(1.0))

@@ -3,6 +3,8 @@ SQL over its hash-prefixed tokens, and a batch backfill of every result table.""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,33 +86,31 @@ def backfill_tables(spark: SparkSession, posts: DataFrame, root: str, version: i
     tables = {name: VersionedTable(f"{root}/{name}") for name in (
         "trends", "analytics_summary", "trending_windows", "velocity_alerts",
         "hourly_stats", "peak_hours", "cooccurrence", "cooccurrence_summary")}
-    now = F.current_timestamp()
-    trends = C.rank_tags(C.tag_activity(mention_rows)).select("word", "count", "rank", "last_seen")
-    tables["trends"].write(trends, version)
-    trends = tables["trends"].read(spark, version)
-    tables["analytics_summary"].write(C.analytics_summary(trends.select("word", "count")).withColumn("updated_at", now), version)
-    windows = temporal.window_counts(mention_rows)
-    tables["trending_windows"].write(windows.withColumn("recorded_at", now), version)
-    windows = tables["trending_windows"].read(spark, version).drop("recorded_at")
-    rising = temporal.fastest_rising(temporal.velocity_previous(windows))
-    alerts = rising.agg(F.transform(F.array_sort(F.collect_list(F.struct(
-        "position", "word", "current", "previous", "pct_change"))),
-        lambda x: F.struct(x["word"].alias("word"), x["current"].alias("current"),
-                           x["previous"].alias("previous"), x["pct_change"].alias("pct_change"))).alias("data"))
-    tables["velocity_alerts"].write(alerts.withColumn("updated_at", now), version)
-    hourly = temporal.hourly_activity(mention_rows)
-    tables["hourly_stats"].write(hourly, version)
-    hourly = tables["hourly_stats"].read(spark, version)
-    peak = temporal.peak_hours(temporal.hour_profile(temporal.hour_totals(hourly)))
-    tables["peak_hours"].write(peak.withColumn("updated_at", now), version)
-    cooc = pairs.pair_activity(pairs.tag_pairs(timed_posts, key=(), keep=("event_time",)))
-    tables["cooccurrence"].write(cooc, version)
-    cooc = tables["cooccurrence"].read(spark, version)
-    top = pairs.top_pairs(cooc.select("tag_a", "tag_b", "count"))
-    summary = top.agg(F.transform(F.array_sort(F.collect_list(F.struct(
-        -F.col("count"), F.col("tag_a"), F.col("tag_b"), F.col("count").alias("c")))),
-        lambda x: F.struct(x["tag_a"].alias("tag_a"), x["tag_b"].alias("tag_b"), x["c"].alias("count"))).alias("pairs"))
-    tables["cooccurrence_summary"].write(summary.withColumn("updated_at", now), version)
+
+    def build(name: str, rows: DataFrame, summary: str, summarize) -> None:
+        tables[name].write(rows, version)
+        tables[summary].write(summarize(tables[name].read(spark, version)).withColumn("updated_at", F.current_timestamp()), version)
+
+    def trends() -> None:
+        ranked = C.rank_tags(C.tag_activity(mention_rows)).select("word", "count", "rank", "last_seen")
+        build("trends", ranked, "analytics_summary", lambda t: C.analytics_summary(t.select("word", "count")))
+
+    def windows() -> None:
+        counted = temporal.window_activity(mention_rows).withColumn("recorded_at", F.current_timestamp())
+        build("trending_windows", counted, "velocity_alerts", lambda t: temporal.velocity_alerts(temporal.fastest_rising(temporal.velocity_previous(t))))
+
+    def hours() -> None:
+        build("hourly_stats", temporal.hourly_activity(mention_rows), "peak_hours",
+              lambda t: temporal.peak_hours(temporal.hour_profile(temporal.hour_totals(t))))
+
+    def together() -> None:
+        counted = pairs.pair_activity(pairs.tag_pairs(timed_posts, key=(), keep=("event_time",)))
+        build("cooccurrence", counted, "cooccurrence_summary", lambda t: pairs.pair_list(pairs.top_pairs(t.select("tag_a", "tag_b", "count"))))
+
+    # The four groups don't read each other, so Spark may run their jobs side by side.
+    with ThreadPoolExecutor(4) as pool:
+        for done in [pool.submit(group) for group in (trends, windows, hours, together)]:
+            done.result()
     return tables
 
 

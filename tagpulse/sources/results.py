@@ -61,11 +61,11 @@ def committed(spark: SparkSession, root: str, prefix: str, after: int | None = N
 _WRITTEN: set[str] = set()
 
 
-def _write(df: DataFrame, root: str, prefix: str, n: int) -> None:
+def _write(df: DataFrame, root: str, prefix: str, n: int, partition_by: Sequence[str] = ()) -> None:
     """Write the next attempt for an id; older attempts stay until `_tidy`."""
     attempts = [a for i, a, _ in _children(df.sparkSession, root, prefix) if i == n]
     path = f"{root}/{prefix}={n}.{max(attempts, default=0) + 1}"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     _WRITTEN.add(path)
     for attempt in attempts[:-1]:
         _remove(df.sparkSession, f"{root}/{prefix}={n}.{attempt}")
@@ -95,8 +95,8 @@ class VersionedTable:
     def versions(self, spark: SparkSession) -> list[int]:
         return list(committed(spark, self.root, "v"))
 
-    def write(self, df: DataFrame, version: int) -> None:
-        _write(df, self.root, "v", version)
+    def write(self, df: DataFrame, version: int, partition_by: Sequence[str] = ()) -> None:
+        _write(df, self.root, "v", version, partition_by)
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
         have = committed(spark, self.root, "v")

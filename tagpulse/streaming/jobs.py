@@ -99,6 +99,20 @@ def windows_table(sinks: Sinks, name: str = "trending_windows") -> BatchTable:
     return sinks.table(name, ["word", "window_start"], "set")
 
 
+def newest_table(sinks: Sinks, name: str = "velocity") -> BatchTable:
+    """Each tag's two newest windows: one row per tag, however long the stream has run."""
+    return sinks.table(f"{name}_newest", ["word"], "set")
+
+
+def _moved_on(before: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The newest windows of the tags in a batch of new window totals."""
+    rows = batch.select("word", "window_start", "window_count", F.lit(1).alias("_new"))
+    if before is not None:
+        known = before.join(batch.select("word").distinct(), "word", "left_semi")
+        rows = rows.unionByName(known.select("word", F.inline("newest"), F.lit(0).alias("_new")))
+    return temporal.newest_windows(rows.groupBy("word", "window_start").agg(F.max_by("window_count", "_new").alias("window_count")))
+
+
 def stream_velocity(messages: DataFrame, sinks: Sinks, trigger: dict | None = None,
                     watermark: str | None = None, size: str = "60 seconds", slide: str = "30 seconds",
                     name: str = "velocity") -> StreamingQuery:
@@ -114,18 +128,17 @@ def stream_velocity(messages: DataFrame, sinks: Sinks, trigger: dict | None = No
     running = temporal.window_activity(mention_rows, size, slide)
     table = windows_table(sinks, "trending_windows" if name == "velocity" else f"{name}_windows")
     alerts = sinks.snapshot("velocity_alerts" if name == "velocity" else f"{name}_alerts")
+    newest = newest_table(sinks, name)
 
     @_each_batch
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write(batch.withColumn("recorded_at", F.current_timestamp()), batch_id)
-        current = table.read(spark, upto=batch_id).drop("recorded_at")
-        rising = temporal.fastest_rising(temporal.velocity_previous(current))
-        data = rising.agg(F.transform(
-            F.array_sort(F.collect_list(F.struct("position", "word", "current", "previous", "pct_change"))),
-            lambda x: F.struct(x["word"].alias("word"), x["current"].alias("current"),
-                               x["previous"].alias("previous"), x["pct_change"].alias("pct_change"))).alias("data"))
-        alerts.write(data, batch_id)
+        # The alerts need only each tag's two newest windows, so the window table isn't read.
+        newest.write(_moved_on(newest.read(spark, upto=batch_id - 1), batch), batch_id)
+        latest = newest.read(spark, upto=batch_id).select("word", F.inline("newest"))
+        alerts.write(temporal.velocity_alerts(temporal.fastest_rising(temporal.velocity_previous(latest))), batch_id)
         _compact(table, sinks, spark, batch_id)
+        _compact(newest, sinks, spark, batch_id)
 
     return _start(running, name, sinks, handle, "update", trigger or {"processingTime": "30 seconds"})
 
@@ -170,10 +183,7 @@ def stream_pairs(messages: DataFrame, sinks: Sinks, trigger: dict | None = None,
         table.write(counted, batch_id)
         current = table.read(spark, upto=batch_id)
         leaders = pairs.top_pairs(current.select("tag_a", "tag_b", "count"), k)
-        top.write(leaders.agg(F.transform(F.array_sort(F.collect_list(F.struct(
-            -F.col("count"), F.col("tag_a"), F.col("tag_b"), F.col("count").alias("c")))),
-            lambda x: F.struct(x["tag_a"].alias("tag_a"), x["tag_b"].alias("tag_b"),
-                               x["c"].alias("count"))).alias("pairs")), batch_id)
+        top.write(pairs.pair_list(leaders), batch_id)
         _compact(table, sinks, spark, batch_id)
 
     return _start(post_pairs, "pairs", sinks, _each_batch(handle, prepare=pairs.pair_activity), "append", trigger or {"processingTime": "15 seconds"})

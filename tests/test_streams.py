@@ -10,7 +10,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tagpulse.plans import live, streams
+from tagpulse.operators import temporal
+from tagpulse.plans import history, live, streams
 from tagpulse.sources.results import BatchTable
 from tagpulse.streaming import jobs
 from tagpulse.streaming.source import message_stream
@@ -64,6 +65,32 @@ def test_stream_jobs_equal_batch_across_restarts(spark):
     assert summary.total_mentions == 6 and summary.unique_hashtags == 3
 
 
+def test_alerts_follow_each_tags_newest_windows(spark):
+    src, sinks = tempfile.mkdtemp(prefix="stream-src-"), jobs.Sinks(tempfile.mkdtemp(prefix="stream-out-"), compact_every=2)
+    # The third file is late for #aa, and the fourth adds to a window that was counted before.
+    files = [[("#aa #bb", "2024-01-01 00:00:10")], [("#aa #aa", "2024-01-01 00:10:00")], [("#aa #aa #aa", "2024-01-01 00:05:00")],
+             [("#aa #cc", "2024-01-01 00:10:01"), ("#aa #bb", "2024-01-01 00:05:01")]]
+    for n, rows in enumerate(files):
+        _write_batch(spark, src, n, rows)
+        # Each call restarts the job from its checkpoint.
+        _drain(jobs.stream_velocity(message_stream(spark, src + "/*", max_per_trigger=1), sinks, {"availableNow": True}))
+        windows = jobs.windows_table(sinks).read(spark)
+        whole = temporal.velocity_alerts(temporal.fastest_rising(temporal.velocity_previous(windows))).first().data
+        assert sinks.snapshot("velocity_alerts").read(spark).first().data == whole
+    assert jobs.newest_table(sinks).read(spark).count() == 3
+
+
+def test_peak_hour_and_pair_snapshots_over_restarts(spark):
+    src, sinks = tempfile.mkdtemp(prefix="stream-src-"), jobs.Sinks(tempfile.mkdtemp(prefix="stream-out-"))
+    for n, rows in enumerate(BATCHES):
+        _write_batch(spark, src, n, rows)
+        for job in (jobs.stream_peak_hours, jobs.stream_pairs):
+            _drain(job(message_stream(spark, src + "/*", max_per_trigger=1), sinks, {"availableNow": True}))
+    peak = sinks.snapshot("peak_hours").read(spark).first()
+    assert (peak.peak_hour, peak.peak_count) == (0, 6)
+    assert [tuple(x) for x in sinks.snapshot("cooccurrence_summary").read(spark).first().pairs] == [("#aa", "#bb", 2)]
+
+
 def test_watermark_drops_late_windows(spark):
     src = tempfile.mkdtemp(prefix="stream-src-")
     sinks = jobs.Sinks(tempfile.mkdtemp(prefix="stream-out-"))
@@ -180,3 +207,19 @@ def test_submitted_script_resumes_and_reports(spark):
     found = {r.report: json.loads(r.json) for r in reports.read(spark).collect()}
     assert [(x["word"], x["count"]) for x in found["trends"]] == [("#aa", 3), ("#bb", 2), ("#cc", 1)]
     assert len(found) == 6 and reports.newest(spark) > 1  # reports were also written while the jobs ran
+
+
+def test_rebuilt_history_counts_each_post_once(spark):
+    root = tempfile.mkdtemp(prefix="rebuild-")
+    data_dir, parts = _table_folder(spark, [BATCHES[0] * 3, BATCHES[1] + [("#aa", "soon")]])
+    exported = spark.createDataFrame([("u", "#aa #bb", dt.datetime(2024, 1, 1, 0, 0, 10)), ("u ", "#aa", None)],
+                                     "author string, text string, event_time timestamp")
+    for _ in range(2):  # a rerun replaces
+        tables = history.rebuild(spark, parts, exported, root)
+        assert {r.word: r["count"] for r in tables["trends"].read(spark).collect()} == {"#aa": 4, "#bb": 1}
+        assert tables["archive"].read(spark).groupBy("day").count().orderBy("day").collect() == [(None, 2), (dt.date(2024, 1, 1), 2)]
+        assert [r.reason for r in tables["quarantine"].read(spark).collect()] == ["bad_timestamp"]
+        assert tables["analytics_summary"].read(spark).first().total_mentions == 5
+        assert tables["velocity_alerts"].read(spark).first().data[0].word == "#aa"
+        assert tables["peak_hours"].read(spark).first().peak_count == 3
+        assert [tuple(x) for x in tables["cooccurrence_summary"].read(spark).first().pairs] == [("#aa", "#bb", 1)]
