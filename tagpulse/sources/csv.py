@@ -11,14 +11,15 @@ from tagpulse import schemas
 from tagpulse.functions.time import parse_post_time
 
 
-def read_csv_rows(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_rows(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read a headed CSV with the fixed three-string schema; nothing inferred.
 
-    Quoted fields may span lines and use doubled quotes; leading and trailing
-    spaces are kept.
+    Quoted fields may use doubled quotes; leading and trailing spaces are kept.  Quoted fields
+    may also span lines, which ties each file to one task.  For files whose fields hold no line
+    breaks, ``line_breaks=False`` lets many tasks share a large file.
     """
     return (spark.read.schema(schemas.CSV_POST)
-            .option("header", "true").option("multiLine", "true")
+            .option("header", "true").option("multiLine", str(line_breaks).lower())
             .option("escape", '"').option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
@@ -34,19 +35,19 @@ def typed_posts(rows: DataFrame) -> DataFrame:
                        parse_post_time(F.col("timestamp")).alias("event_time"))
 
 
-def read_posts_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+def read_posts_csv(spark: SparkSession, path: str, infer: bool = False, line_breaks: bool = True) -> DataFrame:
     """Typed posts from a CSV export file or folder.
 
     By default the schema is fixed and times are parsed by the post-time rule.
     ``infer=True`` lets Spark infer column types from the data instead (an
     extra pass over the input; a malformed time then makes the whole column
-    text), for ad-hoc exploration only.
+    text), for ad-hoc exploration only.  ``line_breaks`` is as in `read_csv_rows`.
     """
     if infer:
         return (spark.read.option("header", "true").option("inferSchema", "true")
                 .option("multiLine", "true").option("escape", '"').csv(path)
                 .withColumnRenamed("user", "author").withColumnRenamed("timestamp", "event_time"))
-    return typed_posts(read_csv_rows(spark, path))
+    return typed_posts(read_csv_rows(spark, path, line_breaks))
 
 
 def encode_posts(rows: DataFrame) -> DataFrame:

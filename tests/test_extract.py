@@ -121,3 +121,24 @@ def test_publish_then_parse_gives_the_rows(spark, tmp_path):
         "key", F.from_json(F.col("value").cast("string"), "user string, text string, timestamp string").alias("j"))
     assert all(r.key is None for r in back.collect())
     assert sorted(map(tuple, back.select("j.*").collect()), key=str) == sorted(rows, key=str)
+
+
+def test_one_large_csv_file_is_shared_by_tasks(spark, tmp_path):
+    path = tmp_path / "posts.csv"
+    rows = [f'u{i},"said ""#tag{i}"", twice ",2024-01-01 00:00:00' for i in range(20_000)]
+    path.write_text("\n".join(["user,text,timestamp", *rows]) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+        split, whole = (csv_source.read_posts_csv(spark, str(path), line_breaks=x) for x in (False, True))
+        assert split.rdd.getNumPartitions() > 3 and whole.rdd.getNumPartitions() == 1
+        assert split.exceptAll(whole).count() == 0 and split.count() == whole.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_processing_time_replaces_the_posts_own(spark):
+    import datetime as dt
+    before = dt.datetime.now()
+    times = {r.event_time for r in messages.assign_processing_time(edge_posts(spark)).collect()}
+    assert len(times) == 1 and before - dt.timedelta(seconds=1) <= times.pop() <= dt.datetime.now()
