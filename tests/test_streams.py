@@ -189,8 +189,9 @@ def test_live_run_ignores_other_streams_and_raises_own_errors(spark):
 
 def _run_script(*options):
     script = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "submit_streams.py")
+    few = {"PYSPARK_SUBMIT_ARGS": "--master local[4] --conf spark.sql.shuffle.partitions=2 pyspark-shell"}
     done = subprocess.run([sys.executable, script, *options], cwd=tempfile.mkdtemp(prefix="elsewhere-"), capture_output=True,
-                          text=True, timeout=600)
+                          text=True, timeout=600, env=os.environ | few)
     assert done.returncode == 0, done.stderr[-2000:]
 
 
