@@ -1,18 +1,21 @@
 """Language-model scores from a probabilistic suffix tree.
 
-A text is scored as its words, spelled out byte by byte, each closed by a
-terminator, with one more terminator at the end.  The tree predicts the next
-symbol from the longest known suffix of the last three.  A longer context stays
-in the tree only if its next symbols diverge from what the shorter one
-predicts; all distributions are smoothed towards the shorter context's.
-
-Words of the training documents are counted too.  A word's own frequency, less
-a discount, gives its probability, and what the discounts leave over goes to
-the tree, which spells out any word, known or not.  All possible words together
-have probability 1.  The counts grow with the corpus and are never sent
-anywhere whole: each block of documents receives those of its own words.
-
-Null texts count as empty; an empty text consists of its end.
+A text is scored word by word, with one more token for its end.  Each token is
+predicted from the longest known suffix of what stands before it:
+
+* the word before it, if that word's followers diverge from the overall
+  frequencies of words (see ``word_contexts``);
+* else nothing, so that the token's own frequency counts;
+* what frequencies leave over for new words goes to a tree of letters, which
+  spells any word out, byte by byte, from the longest kept suffix of the last
+  three.
+
+Each distribution is smoothed towards that of the shorter context, and all
+possible words together have probability 1.  Counts grow with the corpus and
+are never sent anywhere whole: each block of documents receives its own.
+
+Null texts count as empty; an empty text consists of its end.  Repeated rows
+teach as often as they occur.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm.texts import is_fold
+from tagpulse.llm.word_contexts import (ANSWER, FREQUENT, REQUEST, Frequent, answer, context_scores, distinct_pairs,
+                                         frequent_tokens, read_answers, request, tokens_of)
 from tagpulse.llm.words import Words, split_words
 from tagpulse.session import materialize
 
@@ -184,6 +189,9 @@ def score_likelihood(docs: DataFrame) -> DataFrame:
     discount = (once + 1) / (once + 2 * twice + 2)
     ends = training.count()
     total, distinct = words + ends, distinct + (ends > 0)
+    top = known.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
+    # A plain tuple, since executors can't import this package to read a broadcast value.
+    shared = spark.sparkContext.broadcast(tuple(frequent_tokens(top["key"].to_numpy(), top["n"].to_numpy(), ends, total)))
 
     blocks = max(1, -(-docs.count() // BLOCK))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -191,37 +199,36 @@ def score_likelihood(docs: DataFrame) -> DataFrame:
                          F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
              .repartition(parts, "block"))
 
-    def vocabulary(group: pa.Table) -> pa.Table:
-        own = np.unique(np.concatenate([w.hashes for w in split_words(group["text"])]))
-        return pa.table({"block": pa.array(np.full(len(own), group["block"][0].as_py())), "key": own.view(np.int64)})
+    def ask(group: pa.Table) -> pa.Table:
+        slices = list(split_words(group["text"]))
+        pairs = distinct_pairs(np.concatenate([tokens_of(x) for x in slices]), Frequent(*shared.value), blocks)
+        lengths = np.concatenate([np.diff(x.splits) + 1 for x in slices])
+        taught = np.repeat(~group["held_out"].to_numpy(), lengths)
+        return request(group["block"][0].as_py(), pairs, taught)
 
-    needed = texts.groupBy("block").applyInArrow(vocabulary, "block bigint, key bigint").join(known, "key")
+    answers = (texts.groupBy("block").applyInArrow(ask, REQUEST)
+               .groupBy("shard").applyInArrow(lambda group: answer(group, Frequent(*shared.value)), ANSWER))
 
-    def score(group: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        keys = vocabulary["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys, seen = np.append(keys[order], np.uint64(0)), np.append(vocabulary["n"].to_numpy()[order], 0)
-        found = np.zeros((4, len(group)))
+    def score(group: pa.Table, answers: pa.Table) -> pa.Table:
+        frequent = Frequent(*shared.value)
+        tokens, lengths, spelled = [], [], []
         for part in split_words(group["text"]):
-            at = np.searchsorted(keys[:-1], part.hashes)
-            n = np.where(keys[at] == part.hashes, seen[at], 0)
-            sums = [np.concatenate([[0], np.cumsum(x)]) for x in
-                    (n > 0, np.log10((n + 0.1) / (total + 0.1 * (distinct + 1))))]
-            own = found[:, part.first_row:part.first_row + len(part.splits) - 1]
-            own[0] = np.diff(part.splits) + 1
-            own[1], own[2] = (np.diff(x[part.splits]) for x in sums)
+            tokens.append(tokens_of(part))
+            lengths.append(np.diff(part.splits) + 1)
             symbols, offsets = _spelled(part, symbol)
-            tokens = np.flatnonzero(symbols == 0) + 1
-            spelled = np.add.reduceat(table.value[_codes(symbols, offsets)], np.append(0, tokens[:-1]), dtype=np.float64)
-            scores = _token_scores(np.insert(n, part.splits[1:], ends), spelled, discount, total, distinct)
-            own[3] = np.add.reduceat(scores, part.splits[:-1] + np.arange(len(part.splits) - 1))
-        found[1] += ends > 0
-        found[2] += np.log10((ends + 0.1) / (total + 0.1 * (distinct + 1)))
-        return pa.table({"doc_id": group["doc_id"], "held_out": group["held_out"],
-                         "n_tokens": found[0].astype(np.int64), "n_known": found[1].astype(np.int64),
-                         "train_tokens": np.full(len(group), total), "base_score": found[2], "score": found[3]})
+            ends_at = np.flatnonzero(symbols == 0) + 1
+            spelled.append(np.add.reduceat(table.value[_codes(symbols, offsets)], np.append(0, ends_at[:-1]), dtype=np.float64))
+        tokens, lengths = np.concatenate(tokens), np.concatenate(lengths)
+        found = read_answers(answers, distinct_pairs(tokens, frequent, blocks), tokens, frequent)
+        alone = _token_scores(found.own, np.concatenate(spelled), discount, total, distinct)
+        starts = np.cumsum(lengths) - lengths
+        known, base, scores = (np.add.reduceat(x, starts) for x in (
+            (found.own > 0).astype(np.int64), np.log10((found.own + 0.1) / (total + 0.1 * (distinct + 1))),
+            context_scores(found, alone)))
+        return pa.table({"doc_id": group["doc_id"], "held_out": group["held_out"], "n_tokens": lengths, "n_known": known,
+                         "train_tokens": np.full(len(group), total), "base_score": base, "score": scores})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return texts.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                "base_score double, score double")
