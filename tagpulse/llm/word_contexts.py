@@ -8,7 +8,8 @@ order in which it asked.  So no pair travels back.
 
 A context that occurs over ``SPLIT`` times has its followers dealt over several
 shards.  It is kept without a test, which no shard could do alone and which so
-many occurrences always pass.
+many occurrences hardly ever fail.  Only the ``FREQUENT`` most frequent words
+are treated so; any other makes up less than one in ``FREQUENT`` of all words.
 """
 
 from __future__ import annotations
