@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 POST_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 _MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
 
 def parse_post_time(text: Column) -> Column:
@@ -27,6 +28,11 @@ def utc_hour(ts: Column) -> Column:
     return F.pmod(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)), F.lit(24)).cast("int")
 
 
+def utc_day(ts: Column) -> Column:
+    """Days from 1970-01-01 to a timestamp's date in UTC, as an int."""
+    return F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")
+
+
 def utc_text(ts: Column) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text in UTC, fraction cut."""
     epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))

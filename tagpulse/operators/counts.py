@@ -158,6 +158,11 @@ def ranked_list(counts: DataFrame, descending: bool, k: int, name: str) -> DataF
     return first.agg(as_tags.alias(name))
 
 
+#: Columns of the summary.
+SUMMARY = ("total_mentions", "unique_hashtags", "avg_count", "std_dev", "median", "p25", "p75",
+           "most_popular", "least_popular", "top5", "bottom5")
+
+
 def analytics_summary(counts: DataFrame) -> DataFrame:
     """One row joining totals, deviation, median, quartiles, extremes, top5, bottom5.
 
@@ -170,9 +175,27 @@ def analytics_summary(counts: DataFrame) -> DataFrame:
     out = (counts.agg(*_totals(), _deviation(), *_extremes())
            .crossJoin(positions.select(_median(), *_quartiles()))
            .crossJoin(ranked_list(counts, True, 5, "top5")).crossJoin(ranked_list(counts, False, 5, "bottom5")))
-    return out.where(F.col("unique_hashtags") > 0).select(
-        "total_mentions", "unique_hashtags", "avg_count", "std_dev", "median", "p25", "p75",
-        "most_popular", "least_popular", "top5", "bottom5")
+    return out.where(F.col("unique_hashtags") > 0).select(*SUMMARY)
+
+
+def summary_by(counts: DataFrame, group: str) -> DataFrame:
+    """`analytics_summary` of each group, and ``tags``: its rows (word, count, last_seen) in order of rank.
+
+    A group's tags meet in one row, so this is for results that hold them all anyway.
+    """
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("k"), "word", "count", "last_seen")))
+    rows = counts.groupBy(group).agg(ranked.alias("tags"), F.count(F.lit(1)).alias("n"), *_totals(), _deviation(), *_extremes())
+    rising = F.sort_array(F.transform("tags", lambda x: F.struct(x["count"].alias("count"), x["word"].alias("word"))))
+    rows = rows.withColumn("_rising", rising)
+    at = {name: F.get("_rising", (p - 1).cast("int"))["count"].alias(name)
+          for name, p in (_middle_positions() | _quartile_positions()).items()}
+
+    def first(items: str) -> Column:
+        return F.transform(F.slice(items, 1, 5), lambda x: _tag(x["word"], x["count"]))
+
+    return (rows.select("*", *at.values())
+            .select(group, "tags", *[c for c in SUMMARY if c in rows.columns], _median(), *_quartiles(),
+                    first("tags").alias("top5"), first("_rising").alias("bottom5")))
 
 
 def summary_relative_counts(summary: DataFrame) -> DataFrame:

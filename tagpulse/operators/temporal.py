@@ -6,6 +6,8 @@ without a time are left out of every time-keyed result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,10 +149,10 @@ def velocity_alerts(rising: DataFrame) -> DataFrame:
                       .alias("data"))
 
 
-def newest_windows(windows: DataFrame, k: int = 2) -> DataFrame:
-    """(word, newest): each tag's ``k`` newest windows as structs of window_start and window_count."""
+def newest_windows(windows: DataFrame, k: int = 2, by: Sequence[str] = ("word",)) -> DataFrame:
+    """(by..., newest): each tag's ``k`` newest windows as structs of window_start and window_count."""
     top = F.slice(F.sort_array(F.collect_list(F.struct("window_start", "window_count")), asc=False), 1, k)
-    return windows.groupBy("word").agg(top.alias("newest"))
+    return windows.groupBy(*by).agg(top.alias("newest"))
 
 
 def velocity_direction(rising: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ def main(args: list[str] | None = None) -> None:
     parser.add_argument("--topic", help="Kafka topic")
     parser.add_argument("--max-per-trigger", type=int, help="offsets or files in one micro-batch")
     parser.add_argument("--report-every", type=float, default=60, help="seconds between reports while the jobs run")
+    parser.add_argument("--history", action="store_true", help="also keep the reports as they stood at the end of each day")
     parser.add_argument("--drain", action="store_true", help="stop when the input is used up, then write the reports")
     given = parser.parse_args(args)
     if not given.messages and not given.servers:
@@ -36,7 +37,7 @@ def main(args: list[str] | None = None) -> None:
     spark = build_session(checkpoint_dir=f"{root}/_work")
     kafka = {"kafka.bootstrap.servers": given.servers} if given.servers else None
     sinks = jobs.Sinks(root)
-    triggers = {name: DRAIN for name in ("trends", "velocity", "peak_hours", "pairs")} if given.drain else None
+    triggers = {name: DRAIN for name in ("trends", "velocity", "peak_hours", "pairs", "report_history")} if given.drain else None
     last = time.monotonic()
 
     def report() -> None:
@@ -46,7 +47,7 @@ def main(args: list[str] | None = None) -> None:
             last = time.monotonic()
 
     jobs.run_all(spark, lambda: message_stream(spark, given.messages, kafka, given.topic, max_per_trigger=given.max_per_trigger),
-                 sinks, triggers, drain=given.drain, meanwhile=report)
+                 sinks, triggers, drain=given.drain, meanwhile=report, history=given.history)
     if given.drain:
         publish_reports(spark, sinks)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.functions.time import utc_hour
-from tagpulse.operators import counts as C, extract, pairs, temporal
+from tagpulse.operators import counts as C, extract, pairs, report_history, temporal
 from tagpulse.sources.messages import decode_posts
 from tagpulse.session import release_materialized
 from tagpulse.sources.results import BatchTable, Snapshot
@@ -189,6 +189,36 @@ def stream_pairs(messages: DataFrame, sinks: Sinks, trigger: dict | None = None,
     return _start(post_pairs, "pairs", sinks, _each_batch(handle, prepare=pairs.pair_activity), "append", trigger or {"processingTime": "15 seconds"})
 
 
+def history_table(sinks: Sinks) -> BatchTable:
+    return sinks.table("report_history", ["day", "report"], "set")
+
+
+def stream_report_history(messages: DataFrame, sinks: Sinks, trigger: dict | None = None) -> StreamingQuery:
+    """Keeps ``report_history``: the six dashboard reports as they stood at the end of each day of arrival.
+
+    Each micro-batch adds its counts to those of its days, then rewrites the
+    reports of these and all later days; earlier days stay as they are.
+    """
+    spark = messages.sparkSession
+    counts = {name: sinks.table(f"arrived_{name}", ["day", *keys], "add", time_cols=("last_seen",) if name == "tags" else ())
+              for name, keys in report_history.KEYS.items()}
+    reports = history_table(sinks)
+
+    @_each_batch
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        for name, rows in report_history.day_counts(batch).items():
+            counts[name].write(rows, batch_id)
+        so_far = {name: table.read(spark, upto=batch_id) for name, table in counts.items()}
+        first = batch.agg(F.min("day")).first()[0]
+        days = sorted(r.day for r in so_far["messages"].where(F.col("day") >= first).select("day").collect())
+        reports.write(report_history.reports_at(so_far, days), batch_id)
+        for table in (*counts.values(), reports):
+            _compact(table, sinks, spark, batch_id)
+
+    return _start(report_history.arrivals(messages), "report_history", sinks, handle, "append",
+                  trigger or {"processingTime": "60 seconds"})
+
+
 def rates_table(sinks: Sinks) -> BatchTable:
     return sinks.table("ingest_rate", ["window_start"], "set")
 
@@ -218,10 +248,10 @@ def raw_copy(messages: DataFrame, sinks: Sinks, trigger: dict | None = None) ->
 
 
 def run_all(spark: SparkSession, make_messages, sinks: Sinks, triggers: dict | None = None,
-            drain: bool = False, meanwhile: Callable[[], None] | None = None) -> list[StreamingQuery]:
-    """Start the four jobs, each on its own trigger and checkpoint, and wait.
+            drain: bool = False, meanwhile: Callable[[], None] | None = None, history: bool = False) -> list[StreamingQuery]:
+    """Start the four jobs, and with ``history`` `stream_report_history`, each on its own trigger and checkpoint, and wait.
 
-    Live, this returns when any of the four stops, after stopping the rest,
+    Live, this returns when any of them stops, after stopping the rest,
     and raises that query's error; other streams of the session don't matter.
     With ``drain`` every query runs until the input is used up, and the first
     error is raised.  ``meanwhile`` is called about once a second; an error in it ends the jobs.
@@ -233,6 +263,8 @@ def run_all(spark: SparkSession, make_messages, sinks: Sinks, triggers: dict | N
         stream_peak_hours(make_messages(), sinks, triggers.get("peak_hours")),
         stream_pairs(make_messages(), sinks, triggers.get("pairs")),
     ]
+    if history:
+        queries.append(stream_report_history(make_messages(), sinks, triggers.get("report_history")))
     try:
         while (any if drain else all)(q.isActive for q in queries) and not any(q.exception() for q in queries):
             next(q for q in queries if q.isActive).awaitTermination(1)

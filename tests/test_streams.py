@@ -172,6 +172,45 @@ def test_live_reports_and_empty_ones(spark):
                      "all-hashtags": []}
 
 
+def _arrived(spark, rows):
+    """Made-up messages (text, post time, broker time) in the topic's layout; a null text makes an unreadable body."""
+    data = [(None, json.dumps({"user": "u", "text": t, "timestamp": ts}).encode() if t else b"{", "posts", 0, i,
+             dt.datetime.fromisoformat(at + "+00:00"), 0) for i, (t, ts, at) in enumerate(rows)]
+    return spark.createDataFrame(data, "key binary, value binary, topic string, partition int, offset long, "
+                                       "timestamp timestamp, timestampType int")
+
+
+def test_daily_reports_equal_live_ones_of_the_messages_so_far(spark):
+    rows = [(None, "", "2024-01-01 10:00:00"), ("#aa #bb", "2024-01-02 00:00:10", "2024-01-02 00:00:11"),
+            ("#aa #cc", "2024-01-02 00:10:00", "2024-01-02 23:59:59"), ("#bb #aa #bb", "soon", "2024-01-04 00:00:00"),
+            # Late: adds to an older window of #aa and makes a new one between others.
+            ("#aa #dd #bb", "2024-01-02 00:00:12", "2024-01-04 01:00:00"), ("#aa", "2024-01-02 00:05:00", "2024-01-05 01:00:00")]
+    data_dir = tempfile.mkdtemp(prefix="days-")
+    _arrived(spark, rows).coalesce(1).write.parquet(data_dir + "/post_messages.parquet")
+    found = {}
+    for r in live.dashboard_history(spark, data_dir, batches=3).collect():
+        found.setdefault(str(r.day), {})[r.report] = json.loads(r.json)
+    assert sorted(found) == ["2024-01-01", "2024-01-02", "2024-01-04", "2024-01-05"]
+    assert found["2024-01-01"] == {"trends": [], "analytics": {}, "velocity": {"data": []}, "peak-hours": {},
+                                   "cooccurrence": {"pairs": []}, "all-hashtags": []}
+    assert [(x["word"], x["count"]) for x in found["2024-01-02"]["trends"]] == [("#aa", 2), ("#bb", 1), ("#cc", 1)]
+    for day in ("2024-01-04", "2024-01-05"):
+        folder = tempfile.mkdtemp(prefix="day-")
+        _arrived(spark, [r for r in rows if r[2][:10] <= day]).coalesce(1).write.parquet(folder + "/post_messages.parquet")
+        assert found[day] == {r.report: json.loads(r.json) for r in live.live_reports(spark, folder).collect()}
+
+
+def test_messages_of_an_earlier_day_rewrite_the_days_after_it(spark):
+    src, sinks = tempfile.mkdtemp(prefix="stream-src-"), jobs.Sinks(tempfile.mkdtemp(prefix="stream-out-"), compact_every=2)
+    days = ["2024-01-02", "2024-01-03", "2024-01-01", "2024-01-03"]
+    for n, day in enumerate(days):
+        _arrived(spark, [("#aa", day + " 08:00:00", day + " 08:00:01")]).coalesce(1).write.parquet(f"{src}/{n}")
+        # Each call restarts the job from its checkpoint.
+        _drain(jobs.stream_report_history(message_stream(spark, src + "/*", max_per_trigger=1), sinks, {"availableNow": True}))
+    reports = jobs.history_table(sinks).read(spark).where("report = 'trends'").orderBy("day").collect()
+    assert [json.loads(r.json)[0]["count"] for r in reports] == [1, 2, 4]
+
+
 def test_live_run_ignores_other_streams_and_raises_own_errors(spark):
     src = tempfile.mkdtemp(prefix="stream-src-")
     _write_batch(spark, src, 0, BATCHES[0])
@@ -197,7 +236,7 @@ def _run_script(*options):
 
 def test_submitted_script_resumes_and_reports(spark):
     src, tables = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="live-")
-    options = ("--tables", tables, "--messages", src + "/*", "--max-per-trigger", "1", "--drain", "--report-every", "1")
+    options = ("--tables", tables, "--messages", src + "/*", "--max-per-trigger", "1", "--drain", "--report-every", "1", "--history")
     for n, rows in enumerate(BATCHES[:2]):
         _write_batch(spark, src, n, rows)
     _run_script(*options)
@@ -208,6 +247,7 @@ def test_submitted_script_resumes_and_reports(spark):
     found = {r.report: json.loads(r.json) for r in reports.read(spark).collect()}
     assert [(x["word"], x["count"]) for x in found["trends"]] == [("#aa", 3), ("#bb", 2), ("#cc", 1)]
     assert len(found) == 6 and reports.newest(spark) > 1  # reports were also written while the jobs ran
+    assert jobs.history_table(jobs.Sinks(tables)).read(spark).count() == 6
 
 
 def test_rebuilt_history_counts_each_post_once(spark):
