@@ -48,6 +48,50 @@ def tag_bursts(windows: DataFrame, multiple: float = 3, min_count: int = 5) -> D
             .select("word", "window_start", "window_count", (F.col("_sum") / 2880).alias("trailing_avg")))
 
 
+def forecast_counts(mention_rows: DataFrame, window: str = "1 hour", half_life: str = "1 day",
+                    history: str = "28 days", deviations: float = 3) -> DataFrame:
+    """(word, window_start, current, expected): each tag's likely mentions in the window after the newest one.
+
+    A tag's rate is its mentions over those usual for all tags at the same times
+    of day, where older windows weigh less by ``half_life`` and windows without
+    mentions count too.  The rate times what is usual in the next window is
+    ``expected``.  But a tag whose count in the newest window, ``current``, is more
+    than ``deviations`` standard deviations above its rate is bursting, and is
+    expected to go on as it is.  Tags not mentioned within ``history`` have no row.
+    """
+    step, day = duration_seconds(window), duration_seconds("1 day")
+    half, span = duration_seconds(half_life) / step, duration_seconds(history) // step
+    spark = mention_rows.sparkSession
+    counts = materialize(
+        mention_rows.where(F.col("event_time").isNotNull())
+        .groupBy("word", F.floor(F.unix_micros("event_time") / (step * 1_000_000)).alias("slot"))
+        .agg(F.count(F.lit(1)).alias("n")), "slots")
+    oldest, newest = counts.agg(F.min("slot"), F.max("slot")).first()
+    if newest is None:
+        return spark.createDataFrame([], "word string, window_start timestamp, current bigint, expected double")
+    first = max(oldest, newest - span + 1)
+    recent = counts.where(F.col("slot") >= first)
+    time_of_day = F.pmod(F.col("slot") * step, F.lit(day)).alias("time")
+    weight = F.pow(F.lit(0.5), (newest - F.col("slot")) / half)
+    # What is usual at each time of day, drawn towards the mean so that times not seen yet aren't 0.
+    slots = spark.range(first, newest + 2).select(F.col("id").alias("slot")).select("slot", time_of_day)
+    days = slots.groupBy("time").agg(F.count(F.when(F.col("slot") <= newest, 1)).alias("days"))
+    mean = recent.agg((F.sum("n") / (newest - first + 1)).alias("mean"))
+    usual = (days.join(recent.groupBy(time_of_day).agg(F.sum("n").alias("n")), "time", "left").crossJoin(mean)
+             .select("time", ((F.coalesce("n", F.lit(0)) + F.col("mean")) / (F.col("days") + 1)).alias("usual")))
+    totals = slots.join(usual, "time").agg(F.sum(F.when(F.col("slot") <= newest, F.col("usual") * weight)).alias("_seen"),
+                                           F.max(F.when(F.col("slot") == newest, F.col("usual"))).alias("_now"),
+                                           F.max(F.when(F.col("slot") > newest, F.col("usual"))).alias("_next"))
+    tags = recent.groupBy("word").agg(F.sum(F.col("n") * weight).alias("_n"),
+                                      F.sum(F.when(F.col("slot") == newest, F.col("n")).otherwise(0)).alias("current"))
+    rate = F.col("_n") / F.col("_seen")
+    usual_now = rate * F.col("_now")
+    bursting = F.col("current") > usual_now + deviations * F.sqrt(usual_now + 1)
+    return tags.crossJoin(F.broadcast(totals)).select(
+        "word", F.timestamp_micros(F.lit((newest + 1) * step * 1_000_000)).alias("window_start"), "current",
+        F.when(bursting, F.col("current").cast("double")).otherwise(rate * F.col("_next")).alias("expected"))
+
+
 def hourly_counts(mention_rows: DataFrame) -> DataFrame:
     """(hour, word, count): mentions per tag per UTC hour of day, days folded."""
     timed = mention_rows.where(F.col("event_time").isNotNull())

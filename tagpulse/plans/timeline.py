@@ -58,6 +58,11 @@ def tag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.tag_bursts(T.window_counts(mention_rows(spark, data_dir)))
 
 
+def tag_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tag's likely mentions in the hour after the newest one."""
+    return T.forecast_counts(mention_rows(spark, data_dir))
+
+
 # Reference SQL for the jobs above (DuckDB over the same tables).
 _WINDOWS = """
 , windows AS (

@@ -3,8 +3,14 @@
 import datetime as dt
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from tagpulse.operators import extract, temporal as T
+from tagpulse.plans.load import mention_rows
+from tagpulse.session import materialize
 from tests.fixtures import edge_posts
+from tests.oracle import data_dir
 
 
 def _tea(rows, col):
@@ -84,3 +90,34 @@ def test_velocity_dispatch(spark):
     import pytest
     with pytest.raises(ValueError):
         T.velocity(w, "weekly")
+
+
+def test_forecast_by_brute_force(spark):
+    start, rng = dt.datetime(2024, 1, 1), random.Random(5)
+    slots = {w: [rng.randrange(4) for _ in range(60)] for w in ("#aa", "#bb", "#cc")}
+    slots["#cc"][-1] = 30  # a burst
+    rows = [(w, start + dt.timedelta(hours=h, minutes=rng.randrange(60))) for w, ns in slots.items() for h, n in enumerate(ns) for _ in range(n)]
+    rows.append(("#dd", None))
+    found = {r.word: r for r in T.forecast_counts(spark.createDataFrame(rows, "word string, event_time timestamp")).collect()}
+    totals = [sum(ns[h] for ns in slots.values()) for h in range(60)]
+    usual = [(sum(totals[t::24]) + sum(totals) / 60) / (len(totals[t::24]) + 1) for t in range(24)]
+    weights = [0.5 ** ((59 - h) / 24) for h in range(60)]
+    seen = sum(w * usual[h % 24] for h, w in enumerate(weights))
+    for word in ("#aa", "#bb"):
+        rate = sum(w * n for w, n in zip(weights, slots[word])) / seen
+        assert found[word].expected == pytest.approx(rate * usual[60 % 24])
+    assert (found["#cc"].current, found["#cc"].expected) == (30, 30.0) and len(found) == 3
+    assert {r.window_start for r in found.values()} == {start + dt.timedelta(hours=60)}
+    assert T.forecast_counts(spark.createDataFrame([("#dd", None)], "word string, event_time timestamp")).count() == 0
+
+
+def test_forecast_beats_repeating_the_newest_count(spark):
+    mentions = materialize(mention_rows(spark, data_dir("sf0.1")).where("event_time IS NOT NULL"))
+    ours = repeated = 0
+    for cut in (dt.datetime(2025, 6, 18, 5), dt.datetime(2025, 6, 21, 11), dt.datetime(2025, 6, 24, 17), dt.datetime(2025, 6, 26, 20)):
+        next_hour = F.col("event_time").between(cut, cut + dt.timedelta(hours=1, microseconds=-1))
+        actual = mentions.where(next_hour).groupBy("word").count()
+        both = T.forecast_counts(mentions.where(F.col("event_time") < cut)).join(actual, "word", "full").na.fill(0)
+        row = both.agg(F.sum(F.pow(F.col("expected") - F.col("count"), 2)), F.sum(F.pow(F.col("current") - F.col("count"), 2))).first()
+        ours, repeated = ours + row[0], repeated + row[1]
+    assert ours < repeated
