@@ -101,3 +101,27 @@ def test_late_posts(spark):
     # The post of second 5 lies in windows that end at 30 and 60; only its delivery at 20 comes after the one of 300.
     assert found == [(60, 2, 20.0, 2), (240, 2, 20.0, 2), (86400, 0, 0.0, 0)]
     assert [r.lost_pct for r in T.late_post_loss(df.limit(0), df.limit(0), ("1 minute",)).collect()] == [0.0]
+
+
+def _shuffled(node):
+    """Rows that a finished plan wrote to shuffles."""
+    name = node.nodeName()
+    if name.startswith("AdaptiveSparkPlan"):
+        return _shuffled(node.executedPlan())
+    if "QueryStage" in name:
+        return _shuffled(node.plan())
+    metrics, below = node.metrics(), node.children()
+    own = metrics.apply("shuffleRecordsWritten").value() if metrics.contains("shuffleRecordsWritten") else 0
+    return own + sum(_shuffled(below.apply(i)) for i in range(below.size()))
+
+
+def test_handover_counts_before_it_shuffles(spark):
+    # 60 authors with 30 earlier tags each carry 20 trends: 36,000 cases, but 600 rows in the result.
+    authors = spark.range(60).selectExpr("concat('u', id) AS author")
+    carried = authors.selectExpr("explode(sequence(1, 20)) AS i", "author").selectExpr(
+        "concat('#new', i) AS word", "timestamp '2024-01-02 12:00:00' + make_interval(0, 0, 0, 0, 0, i) AS trend_start", "author")
+    used = authors.selectExpr("author", "explode(sequence(1, 30)) AS i").selectExpr(
+        "author", "timestamp '2024-01-01 18:00:00' + make_interval(0, 0, 0, 0, i % 12) AS event_time", "concat('#old', i) AS word")
+    found = T.tag_handover(carried, used)
+    assert {tuple(r)[3:] for r in found.collect()} == {(60, 100.0)}
+    assert _shuffled(found._jdf.queryExecution().executedPlan()) < 18_000
