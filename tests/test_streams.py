@@ -144,6 +144,18 @@ def test_many_batches_with_compaction_equal_one(spark):
     assert rows[("trending_windows", "#aa", "2024-01-01 00:10:00")] == 2
 
 
+def test_micro_batches_are_read_in_several_tasks(spark, monkeypatch):
+    data_dir, _ = _table_folder(spark, [[("#aa", "2024-01-01 00:00:00")] * 40])
+    monkeypatch.setattr(live, "FILE_MESSAGES", 5)
+    folder = tempfile.mkdtemp(prefix="spans-") + "/topic"
+    messages = live.topic_in_spans(spark, data_dir, folder, 2, "offset", "partition")
+    query = jobs.raw_copy(messages(), jobs.Sinks(tempfile.mkdtemp(prefix="stream-out-")), {"availableNow": True})
+    _drain(query)
+    taken = [p.numInputRows for p in query.recentProgress if p.numInputRows]
+    assert len(taken) == 2 and sum(taken) == 40
+    assert len([f for f in os.listdir(folder) if f.startswith("part-")]) > 4
+
+
 def test_folded_batches_are_removed(spark):
     table = BatchTable(tempfile.mkdtemp(prefix="bounded-"), ["word"], "add")
     for n in range(13):
